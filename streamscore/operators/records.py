@@ -66,3 +66,25 @@ def scored_events(log: DataFrame, fields=("sentiment",), keep=()) -> DataFrame:
     timed = decoded.withColumn("proc_time", parse_processed_time("processed_timestamp"))
     timed = timed.where(F.col("proc_time").isNotNull())
     return distinct_records(timed)
+
+
+def make_posts(
+    texts: DataFrame,
+    text: str,
+    post_id: Column,
+    created_at: Column,
+    fallback_text: str = "No text.",
+) -> DataFrame:
+    """Turn a table of texts into posts ``id, timestamp, text``.
+
+    The text loses Unicode white space at both ends; a missing text becomes
+    ``fallback_text`` and an all-space text becomes empty.  ``created_at`` is
+    written as ``YYYY-MM-DDTHH:MM:SS.ffffff`` (UTC, six fraction digits).
+    """
+    from streamscore.functions import format_iso_micros, strip_ws
+
+    return texts.select(
+        post_id.cast("string").alias("id"),
+        format_iso_micros(created_at).alias("timestamp"),
+        F.when(F.col(text).isNull(), F.lit(fallback_text)).otherwise(strip_ws(text)).alias("text"),
+    )

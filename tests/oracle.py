@@ -173,3 +173,38 @@ def stand_in_score(text):
     if n % 20 == 2:
         return 42.0
     return (n // 20 % 81 - 40) / 4
+
+
+def post_rows(root):
+    """Every post-log row with its decoded fields (copies included)."""
+    out = []
+    for r in table(root, "post_log"):
+        obj = first_object(r["data"])
+        out.append(
+            {
+                **r,
+                "obj": obj,
+                "id": as_string(obj, "id"),
+                "timestamp": as_string(obj, "timestamp"),
+                "text": as_string(obj, "text"),
+            }
+        )
+    return out
+
+
+def post_records(root):
+    return distinct_records(post_rows(root))
+
+
+def reason(r):
+    if r["obj"] is None:
+        return "not_json"
+    if r["id"] is None:
+        return "no_id"
+    if r["text"] is None:
+        return "no_text"
+    return None
+
+
+def is_valid(r):
+    return r["id"] is not None and r["text"] is not None
