@@ -22,10 +22,10 @@ def decode_posts(log: DataFrame, keep=("seq",)) -> DataFrame:
     return decode_payloads(log, POST_FIELDS, keep)
 
 
-def decode_scored(log: DataFrame, keep=("seq",), fields=None) -> DataFrame:
+def decode_scored(log: DataFrame, keep=("seq",), fields=None, payload="data") -> DataFrame:
     """Decode scored payloads; ``fields`` may be narrowed to what a job needs."""
     chosen = SCORED_FIELDS if fields is None else {f: SCORED_FIELDS[f] for f in fields}
-    return decode_payloads(log, chosen, keep)
+    return decode_payloads(log, chosen, keep, payload)
 
 
 def is_valid_post(id_col: str = "id", text_col: str = "text") -> Column:
