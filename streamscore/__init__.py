@@ -9,3 +9,11 @@ which one they have.
 """
 
 __all__ = ["functions", "operators", "sources", "streaming", "plans"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers with the tasks that use
+# them, so executors need pyspark but not this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

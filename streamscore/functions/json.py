@@ -36,7 +36,7 @@ def _field_sql(parsed: str, name: str, kind: str) -> str:
         )
     if kind == "number":
         return (
-            f"CASE WHEN schema_of_variant({ref}) RLIKE '{_NUMERIC_TYPES}' "
+            f"CASE WHEN schema_of_variant({ref}) RLIKE r'{_NUMERIC_TYPES}' "
             f"THEN try_variant_get({ref}, '$', 'double') END"
         )
     raise ValueError(f"unknown JSON kind {kind!r} for field {name!r}")

@@ -26,6 +26,14 @@ def _parse(c: Column, pattern: str) -> Column:
     return F.when(c.rlike(pattern), zoned.try_cast("timestamp"))
 
 
+def parse_time_sql(expr: str, pattern: str = PROCESSED_TIME_PATTERN) -> str:
+    """The same reading as :func:`parse_processed_time`, as SQL text (for views)."""
+    return (
+        f"CASE WHEN {expr} RLIKE r'{pattern}' THEN try_cast(concat("
+        f"regexp_replace({expr}, '(Z|[+]00:00)$', ''), 'Z') AS TIMESTAMP) END"
+    )
+
+
 def parse_processed_time(c: str | Column) -> Column:
     """Scoring time, e.g. ``2026-11-02T06:39:59Z`` or ``2026-11-02 06:39:59``."""
     return _parse(_col(c), PROCESSED_TIME_PATTERN)

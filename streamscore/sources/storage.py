@@ -13,10 +13,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.functions import json_fields_sql
+from streamscore.functions.time import parse_time_sql
 from streamscore.schemas import POST_FIELDS, SCORED_FIELDS, WINDOW_COLUMNS, WINDOWS_WRITTEN_DDL
 
 DEFAULT_DATABASE = "sentiment"
@@ -130,25 +132,43 @@ def register_windows_table(
 ) -> None:
     """Table ``windows`` over the date-partitioned window files.
 
-    The bounds are read back as UTC timestamps and the folder name as a DATE
-    partition column, so filters on ``date`` skip whole folders.  Partitions
-    are recovered here; call :func:`refresh_windows_table` after later writes.
+    ``windows_files`` is the JSON table over the folder, partitioned by
+    ``date``; ``windows`` is the view analysts use, with the bounds read back
+    as UTC timestamps and the folder name as a DATE.  A filter on ``date``
+    skips whole folders.  Partitions are recovered here; call
+    :func:`refresh_windows_table` after later batch writes.
     """
     _database(spark, database, location)
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`windows`")
+    spark.sql(f"DROP VIEW IF EXISTS `{database}`.`windows`")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`windows_files`")
     spark.sql(
-        f"CREATE TABLE `{database}`.`windows` "
-        "(window_start TIMESTAMP, window_end TIMESTAMP, avg_sentiment DOUBLE, date DATE) "
-        "USING json PARTITIONED BY (date) "
-        f"OPTIONS (timestampFormat 'yyyy-MM-dd HH:mm:ss') LOCATION '{root}'"
+        f"CREATE TABLE `{database}`.`windows_files` "
+        "(avg_sentiment DOUBLE, window_start STRING, window_end STRING, date DATE) "
+        f"USING json PARTITIONED BY (date) LOCATION '{root}'"
     )
     refresh_windows_table(spark, database)
+    spark.sql(
+        f"CREATE VIEW `{database}`.`windows` AS SELECT "
+        f"{parse_time_sql('window_start')} AS window_start, "
+        f"{parse_time_sql('window_end')} AS window_end, "
+        f"avg_sentiment, CAST(date AS DATE) AS date FROM `{database}`.`windows_files`"
+    )
 
 
 def refresh_windows_table(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
-    """Pick up date folders written since the table was registered."""
-    spark.catalog.recoverPartitions(f"`{database}`.`windows`")
-    spark.catalog.refreshTable(f"`{database}`.`windows`")
+    """Pick up date folders written since the table was registered.
+
+    A folder written by the streaming sink lists its files (and so its date
+    folders) in the sink's commit log, which Spark reads directly; the
+    catalog then holds no partitions to recover.
+    """
+    name = f"`{database}`.`windows_files`"
+    try:
+        spark.catalog.recoverPartitions(name)
+    except AnalysisException as error:
+        if "NOT_A_PARTITIONED_TABLE" not in str(error):
+            raise
+    spark.catalog.refreshTable(name)
 
 
 def table_columns(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
