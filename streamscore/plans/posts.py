@@ -149,3 +149,18 @@ def make_posts(
     docs = read_table(spark, root, "documents")
     stamp = F.lit(created_at.strftime("%Y-%m-%d %H:%M:%S.%f") + "Z").try_cast("timestamp")
     return make_post_rows(docs, "text", F.col("doc_id"), stamp, fallback_text)
+
+
+def publish_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the posts built from documents, keyed by id, and read the stream back.
+
+    Each record is one JSON object per line in the folder of its key's shard;
+    the key of a published post is its id.
+    """
+    from streamscore.session import run_dir
+    from streamscore.sources import storage
+
+    folder = run_dir(spark, "published-posts")
+    storage.publish(make_posts(spark, root), folder, key="id")
+    back = decode_posts(storage.read_published(spark, folder), keep=["shard"])
+    return back.select(F.col("id").alias("key"), "id", "timestamp", "text")
