@@ -21,7 +21,7 @@ from streamscore.session import run_dir, use_utc
 from streamscore.sources import storage
 from streamscore.sources.logs import table_path
 from streamscore.streaming import jobs
-from streamscore.streaming.dedup import ROCKSDB_PROVIDER, first_per_key
+from streamscore.streaming.dedup import first_per_key
 from streamscore.streaming.sources import after_start, start_time, stream_log, stream_published
 
 BOUNDED = {"availableNow": True}
@@ -141,7 +141,6 @@ EVENTS_SCHEMA = StructType(
 
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     """Pass on only the first delivery (by arrival, then seq) of each valid post."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     base = run_dir(spark, "dedup-posts")
     log = _log_stream(spark, root, "post_log")
     posts = decode_posts(log, keep=["seq", "arrival_ts"]).where(is_valid_post())
@@ -162,7 +161,6 @@ def stream_window_avg_dedup(spark: SparkSession, root: str) -> DataFrame:
     One query keeps the first record per post id (by scoring time, then seq)
     and writes it to a de-duplicated log; a second query aggregates that log.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     base = run_dir(spark, "dedup-windows")
     log = _log_stream(spark, root, "scored_log")
     decoded = decode_scored(log, keep=["seq"], fields=["id", "sentiment", "processed_timestamp"])
