@@ -92,7 +92,8 @@ def duplicate_objects(lines: DataFrame) -> DataFrame:
         F.min("object_key").alias("same_as"), F.count(F.lit(1)).alias("members")
     ).where(F.col("members") > 1)
     candidates = prints.join(groups, ["lines", "h1", "h2"]).where(F.col("object_key") != F.col("same_as"))
-    base = lines.select(
+    leaders = groups.select(F.col("same_as").alias("object_key"))
+    base = lines.join(leaders, "object_key", "left_semi").select(
         F.col("object_key").alias("same_as"), "line_no", F.col("line").alias("base_line")
     )
     checked = (
