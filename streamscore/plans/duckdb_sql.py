@@ -142,11 +142,13 @@ def stand_in_score(prompt: str = PROMPT) -> str:
     )
 
 
-def post_records(name: str = "pr") -> str:
-    """CTEs ending in ``name``: distinct post records, decoded, with ``valid``."""
+def post_records(name: str = "pr", distinct: bool = True) -> str:
+    """CTEs ending in ``name``: post records (copies removed unless ``distinct`` is
+    false), decoded, with ``valid``, ``reason`` and the UTC ``arrival`` time."""
+    source = distinct_records("pl", "post_log") if distinct else "\npl AS (SELECT * FROM post_log)"
     return (
         "WITH"
-        + distinct_records("pl", "post_log")
+        + source
         + ","
         + decoded("pd", "pl", "decode(data)", POST)
         + f""",
