@@ -15,12 +15,14 @@ the value is taken.  Everything stays inside one JVM expression per field.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
+_DECODES = itertools.count(1)
 
 
 def _variant_schema(fields: Mapping[str, str]) -> str:
@@ -67,10 +69,13 @@ def json_fields(df, payload: str | Column, fields: Mapping[str, str], keep=None)
         *keep_cols,
         F.from_json(payload_col.cast("string"), _variant_schema(fields)).alias("_parsed"),
     )
-    return parsed.select(
+    decoded = parsed.select(
         *keep_cols,
         *[F.expr(_field_sql("_parsed", name, kind)).alias(name) for name, kind in fields.items()],
     )
+    # The named row count is also a barrier: Catalyst does not push later
+    # filters on decoded fields below it, which would parse each payload twice.
+    return decoded.observe(f"decoded_payloads_{next(_DECODES)}", F.count(F.lit(1)).alias("rows"))
 
 
 def is_json_object(payload: str | Column) -> Column:

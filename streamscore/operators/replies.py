@@ -58,3 +58,18 @@ def score_from_replies(chosen: DataFrame, fallback: float = 0.0) -> DataFrame:
             "processed_timestamp": format_iso_seconds_z(F.date_trunc("second", done)),
         }
     )
+
+
+def scores_by_model(replies: DataFrame) -> DataFrame:
+    """Per model and hour: successful replies, how many read as a number, their mean score.
+
+    A model change that shifts scores, or starts answering in words, shows
+    up here before it moves the sentiment series.
+    """
+    ok = replies.where(F.col("status") == "ok").withColumn("score", parse_score("reply", fallback=None))
+    agg = ok.groupBy("model", F.date_trunc("hour", "requested_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.count("score").alias("parsed"),
+        F.avg("score").alias("avg_score"),
+    )
+    return agg.withColumn("fallback_share", 1 - F.col("parsed") / F.col("replies"))

@@ -82,3 +82,27 @@ def rejects_per_hour(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy(_hour("arrival_ts").alias("hour"), "reason").agg(
         F.count(F.lit(1)).alias("records")
     )
+
+
+def resent_payloads(records: DataFrame, min_copies: int = 2) -> DataFrame:
+    """Payloads sent as separate records ``min_copies`` times or more.
+
+    A producer that retries, or is stuck, sends the same bytes again under a
+    new sequence number.  Grouping is on the payload bytes themselves, with a
+    partial aggregate before the shuffle, so one payload re-sent all week
+    costs one row per task.
+    """
+    per_payload = records.groupBy("partition_key", "data").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"),
+    )
+    span = (F.unix_micros("last_arrival") - F.unix_micros("first_arrival")) / F.lit(3_600_000_000.0)
+    return per_payload.where(F.col("records") >= min_copies).select(
+        "partition_key",
+        F.sha2(F.col("data"), 256).alias("payload_sha256"),
+        "records",
+        "first_arrival",
+        "last_arrival",
+        span.alias("span_hours"),
+    )

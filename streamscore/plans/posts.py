@@ -164,3 +164,11 @@ def publish_posts(spark: SparkSession, root: str) -> DataFrame:
     storage.publish(make_posts(spark, root), folder, key="id")
     back = decode_posts(storage.read_published(spark, folder), keep=["shard"])
     return back.select(F.col("id").alias("key"), "id", "timestamp", "text")
+
+
+def resent_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads that producers sent more than once as separate records (stuck or retrying producers)."""
+    records = distinct_records(
+        _post_log(spark, root).select("shard", "seq", "partition_key", "arrival_ts", "data")
+    )
+    return traffic.resent_payloads(records)

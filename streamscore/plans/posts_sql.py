@@ -120,3 +120,9 @@ SELECT CAST(doc_id AS VARCHAR) AS key, CAST(doc_id AS VARCHAR) AS id,
        '2026-11-02T00:00:00.000000' AS "timestamp",
        CASE WHEN text IS NULL THEN 'No text.' ELSE {strip_ws('text')} END AS text
 FROM documents"""
+
+RESENT_PAYLOADS_SQL = "WITH" + distinct_records("pl", "post_log") + """
+SELECT partition_key, sha256(data) AS payload_sha256, count(*) AS records,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival,
+       (epoch_us(max(arrival_ts)) - epoch_us(min(arrival_ts))) / 3600e6 AS span_hours
+FROM pl GROUP BY partition_key, data HAVING count(*) >= 2"""

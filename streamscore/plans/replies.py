@@ -54,3 +54,8 @@ def score_from_recorded_replies(spark: SparkSession, root: str) -> DataFrame:
     from streamscore.operators.records import decode_scored
 
     return decode_scored(storage.read_published(spark, folder), keep=[])
+
+
+def score_by_model_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and hour of request: replies, readable replies, mean score, fallback share."""
+    return ops.scores_by_model(_replies(spark, root))

@@ -31,3 +31,10 @@ SELECT p.id, p."timestamp", p.text, {score_of('c.reply')} AS sentiment,
        strftime(date_trunc('second', c.requested + to_milliseconds(coalesce(c.latency_ms, 0))),
                 '%Y-%m-%dT%H:%M:%SZ') AS processed_timestamp
 FROM posts p JOIN chosen c USING (id)"""
+
+SCORE_BY_MODEL_HOURLY_SQL = f"""
+SELECT model, hour, count(*) AS replies, count(score) AS parsed, avg(score) AS avg_score,
+       1 - count(score) / count(*) AS fallback_share
+FROM (SELECT model, date_trunc('hour', {utc('requested_at')}) AS hour, {score_of('reply', 'NULL')} AS score
+      FROM model_replies WHERE status = 'ok')
+GROUP BY 1, 2"""

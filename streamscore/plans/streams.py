@@ -227,8 +227,9 @@ def run_pipeline(
     The scored stream is written once, by the scoring query; the archive and
     the aggregation read it back, so the model is never called twice for a
     record.  Every query has its own checkpoint under ``base``.  With
-    ``bounded`` the queries run one after another to the end of their input;
-    otherwise they are started together and the running queries are returned.
+    ``bounded`` the queries run to the end of their input in two phases
+    (scoring and the post archive, then the scored archive and the
+    aggregation); otherwise they are all started and returned running.
     """
     folders = {
         "scored": f"{base}/streams/scored",
@@ -238,22 +239,27 @@ def run_pipeline(
     }
     started = []
 
-    def launch(query):
+    def launch(*queries):
+        # Queries that do not feed each other run side by side.
         if bounded:
-            jobs.run_to_end(query)
+            for query in queries:
+                jobs.run_to_end(query)
         else:
-            started.append(query)
-
-    launch(jobs.start_scoring(posts, folders["scored"], f"{base}/checkpoints/scoring", backend_factory,
-                              clock=clock, trigger=trigger, concurrency=concurrency))
-    launch(jobs.start_archive(posts, folders["archive_posts"], f"{base}/checkpoints/archive-posts",
-                              trigger=trigger))
-    scored_stream = stream_published(spark, folders["scored"])
-    launch(jobs.start_archive(scored_stream, folders["archive_scored"],
-                              f"{base}/checkpoints/archive-scored", trigger=trigger, dedup_within=None))
-    launch(jobs.start_window_average(stream_published(spark, folders["scored"]), folders["windows"],
-                                     f"{base}/checkpoints/aggregation", seconds=seconds, trigger=trigger,
-                                     copies_possible=False))
+            started.extend(queries)
+
+    launch(
+        jobs.start_scoring(posts, folders["scored"], f"{base}/checkpoints/scoring", backend_factory,
+                           clock=clock, trigger=trigger, concurrency=concurrency),
+        jobs.start_archive(posts, folders["archive_posts"], f"{base}/checkpoints/archive-posts",
+                           trigger=trigger),
+    )
+    launch(
+        jobs.start_archive(stream_published(spark, folders["scored"]), folders["archive_scored"],
+                           f"{base}/checkpoints/archive-scored", trigger=trigger, dedup_within=None),
+        jobs.start_window_average(stream_published(spark, folders["scored"]), folders["windows"],
+                                  f"{base}/checkpoints/aggregation", seconds=seconds, trigger=trigger,
+                                  copies_possible=False),
+    )
     if bounded:
         storage.register_posts_tables(spark, f"{base}/archive", "text", database)
         storage.register_windows_table(spark, folders["windows"], database)
@@ -269,12 +275,15 @@ def sentiment_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_windows(spark, out["folders"]["windows"])
 
 
-def live_end_to_end_stream(spark: SparkSession, root: str, interval: str = "5 seconds") -> DataFrame:
+def live_end_to_end_stream(spark: SparkSession, root: str, interval: str = "1 second") -> DataFrame:
     """Scoring and aggregation as concurrent long-running streams on the wall clock.
 
     The model is the one configured in the session (see
     :func:`streamscore.operators.backends.backend_from_conf`).  The queries
-    run until they have processed all the input there is, then stop.
+    run until they have processed all the input there is, then stop.  The
+    result is the scored stream as published; with the wall clock a backlog
+    is scored within the current minutes, whose windows close only when later
+    posts move the watermark past them.
     """
     base = run_dir(spark, "live")
     posts = _log_stream(spark, root, "post_log")
@@ -289,7 +298,7 @@ def live_end_to_end_stream(spark: SparkSession, root: str, interval: str = "5 se
     finally:
         for query in out["queries"]:
             query.stop()
-    return storage.read_windows(spark, out["folders"]["windows"])
+    return _scored_back(spark, out["folders"]["scored"])
 
 
 def score_posts_live_model(spark: SparkSession, root: str) -> DataFrame:
