@@ -44,14 +44,17 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys holding more than ``share`` of the records, with estimated counts.
 
-    Reports a key when its estimate exceeds ``0.75 * share * N``: every key
+    Runs the pass when called.  Reports a key when its estimate exceeds
+    ``0.75 * share * N``: every key
     above ``share`` is reported and no key below ``share / 2`` is, as long as
     ``N / (capacity + 1)`` stays below ``share / 4 * N``.
     """
     if capacity + 1 < 4 / share:
         raise ValueError("capacity too small for the requested share")
     parts = records.select(key).mapInPandas(_summaries(key, capacity), _SUMMARY_SCHEMA)
-    merged = parts.groupBy("key", "is_total").agg(F.sum("est").alias("est"))
-    total = merged.where("is_total").select(F.sum("est")).scalar()
-    found = merged.where(~F.col("is_total") & (F.col("est") > F.lit(0.75 * share) * total))
+    # The merged summaries (at most capacity rows per task) are written to the
+    # checkpoint folder once, so the record count and the keys come from one pass.
+    merged = parts.groupBy("key", "is_total").agg(F.sum("est").alias("est")).checkpoint(eager=True)
+    total = merged.where("is_total").agg(F.sum("est")).first()[0] or 0
+    found = merged.where(~F.col("is_total") & (F.col("est") > F.lit(0.75 * share * total)))
     return found.select(F.col("key").alias(key), F.col("est").cast("bigint").alias("est_records"))

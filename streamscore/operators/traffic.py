@@ -33,10 +33,12 @@ def top_keys(records: DataFrame, n: int = 10, key: str = "partition_key") -> Dat
     """The ``n`` keys with the most records (ties by key), with their share.
 
     Counting is a partial aggregate, so a hot key costs one row per task; the
-    top ``n`` are taken per task before the final merge.
+    top ``n`` are taken per task before the final merge.  The total is summed
+    from the same counts, so Spark reuses their shuffle instead of reading
+    the log twice.
     """
     counts = records.groupBy(key).agg(F.count(F.lit(1)).alias("records"))
-    total = records.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("records")).scalar()
     top = counts.orderBy(F.col("records").desc(), F.col(key).asc()).limit(n)
     order = Window.orderBy(F.col("records").desc(), F.col(key).asc())
     return top.select(
