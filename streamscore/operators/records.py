@@ -71,8 +71,8 @@ def scored_events(log: DataFrame, fields=("sentiment",), keep=()) -> DataFrame:
 def make_posts(
     texts: DataFrame,
     text: str,
-    post_id: Column,
-    created_at: Column,
+    post_id: Column | None = None,
+    created_at: Column | None = None,
     fallback_text: str = "No text.",
 ) -> DataFrame:
     """Turn a table of texts into posts ``id, timestamp, text``.
@@ -80,9 +80,13 @@ def make_posts(
     The text loses Unicode white space at both ends; a missing text becomes
     ``fallback_text`` and an all-space text becomes empty.  ``created_at`` is
     written as ``YYYY-MM-DDTHH:MM:SS.ffffff`` (UTC, six fraction digits).
+    Without ``post_id`` each post gets a random UUID; without ``created_at``
+    the time of the query.
     """
     from streamscore.functions import format_iso_micros, strip_ws
 
+    post_id = F.expr("uuid()") if post_id is None else post_id
+    created_at = F.current_timestamp() if created_at is None else created_at
     return texts.select(
         post_id.cast("string").alias("id"),
         format_iso_micros(created_at).alias("timestamp"),

@@ -13,7 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamscore.functions import format_day, format_second
+from streamscore.functions import format_day, format_second, parse_post_time, parse_processed_time
+
+
+def with_event_time(df: DataFrame, source: str = "processed_timestamp", name: str = "proc_time") -> DataFrame:
+    """Add the event time read from ``source``; rows whose time is unreadable are dropped.
+
+    The scoring time is the default; backfills keyed on when posts were
+    written pass ``source="timestamp"``.
+    """
+    parse = parse_post_time if source == "timestamp" else parse_processed_time
+    return df.withColumn(name, parse(source)).where(F.col(name).isNotNull())
+
+
+def with_lateness(df: DataFrame, delay: str = "30 seconds", time_col: str = "proc_time") -> DataFrame:
+    """Bound a stream's state: windows close, and later rows for them are dropped, ``delay`` after the greatest event time."""
+    return df.withWatermark(time_col, delay)
 
 
 def window_of(time_col: str, seconds: int, slide_seconds: int | None = None):

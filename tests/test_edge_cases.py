@@ -202,12 +202,23 @@ def test_late_rows_in_one_run_with_one_file_per_batch(spark):
     assert _trace_windows(spark, f"{base}/out") == {"00:00:00": 4.5, "00:01:00": -1.0}
 
 
+def _data_files(folder):
+    found = []
+    for parent, _, names in os.walk(folder):
+        if "_spark_metadata" not in parent:
+            found += [n for n in names if n.startswith("part-")]
+    return found
+
+
 def test_late_rows_with_a_restart_per_file(spark):
     base = run_dir(spark, "trace-restarts").removeprefix("file:")
     for i, rows in enumerate(TRACE):
         _land_trace_file(spark, f"{base}/landing", i, rows)
         log = stream_log(spark, f"{base}/landing/*", max_files_per_trigger=1)
         run_to_end(start_window_average(log, f"{base}/out", f"{base}/cp", trigger={"availableNow": True}))
+        if i == 0:
+            # The first file closes no window, so its batches write no data file.
+            assert _data_files(f"{base}/out") == []
     assert _trace_windows(spark, f"{base}/out") == {"00:00:00": 5.0, "00:01:00": -1.0}
     # Restarting with nothing new adds nothing; new rows close the next window.
     _land_trace_file(spark, f"{base}/landing", 5, [("00:02:50", 1), ("00:10:00", 0)])
