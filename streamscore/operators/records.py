@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamscore.functions import is_json_object, json_fields, parse_processed_time
+from streamscore.functions import is_json_object, json_fields
 from streamscore.schemas import POST_FIELDS, SCORED_FIELDS
 from streamscore.sources.logs import distinct_records
 
@@ -60,12 +60,12 @@ def scored_events(log: DataFrame, fields=("sentiment",), keep=()) -> DataFrame:
     scoring time is missing or unreadable, then removes copies.  Decoding
     before the de-duplication keeps the shuffled rows narrow.
     """
+    from streamscore.operators.windows import with_event_time
+
     wanted = list(dict.fromkeys([*fields, "processed_timestamp"]))
     carry = list(dict.fromkeys(["shard", "seq", *keep]))
     decoded = decode_scored(log, keep=carry, fields=wanted)
-    timed = decoded.withColumn("proc_time", parse_processed_time("processed_timestamp"))
-    timed = timed.where(F.col("proc_time").isNotNull())
-    return distinct_records(timed)
+    return distinct_records(with_event_time(decoded))
 
 
 def make_posts(

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from streamscore.functions import parse_post_time, parse_processed_time
+from streamscore.functions import parse_processed_time
 from streamscore.operators import reports
 from streamscore.operators.records import decode_scored, scored_events
-from streamscore.operators.windows import sliding_average, window_stats, window_table
+from streamscore.operators.windows import sliding_average, window_stats, window_table, with_event_time
 from streamscore.session import use_utc
 from streamscore.sources.logs import distinct_records, read_table
 
@@ -32,9 +31,7 @@ def window_avg_by_post_time(spark: SparkSession, root: str) -> DataFrame:
     """One-minute windows keyed on when posts were written (a backfill view)."""
     log = _scored_log(spark, root)
     decoded = decode_scored(log, keep=["shard", "seq"], fields=["sentiment", "timestamp"])
-    timed = decoded.withColumn("post_time", parse_post_time("timestamp")).where(
-        F.col("post_time").isNotNull()
-    )
+    timed = with_event_time(decoded, source="timestamp", name="post_time")
     return window_table(distinct_records(timed), 60, time_col="post_time")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streamscore.operators import maintenance
 from streamscore.operators.records import decode_scored, scored_events
-from streamscore.operators.windows import window_table
+from streamscore.operators.windows import window_table, with_event_time
 from streamscore.session import run_dir, use_utc
 from streamscore.sources import storage
 from streamscore.sources.logs import read_table, table_path
@@ -98,11 +98,7 @@ def backfill_windows_from_archive(spark: SparkSession, root: str) -> DataFrame:
         F.col("object_key").startswith("scored/") & (F.col("line") != "")
     )
     decoded = decode_scored(lines, keep=[], fields=["sentiment", "processed_timestamp"], payload="line")
-    from streamscore.functions import parse_processed_time
-
-    timed = decoded.withColumn("proc_time", parse_processed_time("processed_timestamp")).where(
-        F.col("proc_time").isNotNull()
-    )
+    timed = with_event_time(decoded)
     folder = run_dir(spark, "backfill")
     storage.write_windows(window_table(timed, 60), folder)
     return storage.read_windows(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DoubleType
 
-from streamscore.functions import parse_processed_time
+from streamscore.operators.windows import with_event_time
 from streamscore.operators.backends import backend_from_conf, stand_in_factory
 from streamscore.operators.lateness import late_records
 from streamscore.operators.records import decode_posts, decode_scored, is_valid_post, scored_events
@@ -164,9 +164,7 @@ def stream_window_avg_dedup(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "dedup-windows")
     log = _log_stream(spark, root, "scored_log")
     decoded = decode_scored(log, keep=["seq"], fields=["id", "sentiment", "processed_timestamp"])
-    timed = decoded.withColumn("proc_time", parse_processed_time("processed_timestamp")).where(
-        F.col("proc_time").isNotNull()
-    )
+    timed = with_event_time(decoded)
     firsts = first_per_key(timed, "id", ["proc_time", "seq"], EVENTS_SCHEMA)
     first_query = (
         firsts.writeStream.format("parquet")

@@ -79,8 +79,11 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- database
 def _database(spark: SparkSession, database: str, location: str | None) -> None:
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    """Create the database if absent, by default in the shared folder."""
+    from streamscore.session import shared_dir
+
+    where = location or f"{shared_dir(spark)}/warehouse/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
 
 
 def archive_lines_sql(path: str, fmt: str, prefix: str) -> str:

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamscore.functions import parse_processed_time
 from streamscore.operators.records import decode_posts, decode_scored, is_valid_post
 from streamscore.operators.scoring import score_posts
-from streamscore.operators.windows import flatten_window, window_of
+from streamscore.operators.windows import flatten_window, window_of, with_event_time, with_lateness
 from streamscore.sources.storage import DEFAULT_SHARDS, encode_records
 
 SCORED_OUTPUT = ["id", "timestamp", "text", "sentiment", "processed_timestamp"]
@@ -82,10 +81,7 @@ def window_average_stream(
     """
     keep = ["shard", "seq"] if copies_possible else []
     decoded = decode_scored(scored, keep=keep, fields=["sentiment", "processed_timestamp"])
-    timed = decoded.withColumn("proc_time", parse_processed_time("processed_timestamp")).where(
-        F.col("proc_time").isNotNull()
-    )
-    return window_average_events(timed, seconds, delay, keep or None)
+    return window_average_events(with_event_time(decoded), seconds, delay, keep or None)
 
 
 def window_average_events(
@@ -101,7 +97,7 @@ def window_average_events(
     window that has already closed are dropped as late.  ``copy_keys`` names
     the columns that identify copies of one record, if any.
     """
-    watermarked = events.withWatermark("proc_time", delay).withColumn(
+    watermarked = with_lateness(events, delay).withColumn(
         "window", window_of("proc_time", seconds)
     )
     if copy_keys:
@@ -168,3 +164,29 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def start_topic_sink(
+    records: DataFrame,
+    servers: str,
+    topic: str,
+    checkpoint: str,
+    key: str = "id",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish records to a broker topic: the key routes, the value is one JSON object.
+
+    Needs the Kafka connector on the classpath.  The broker assigns the
+    partition from the key, so all records of one key stay in order.
+    """
+    value = F.to_json(F.struct(*[F.col(c) for c in records.columns]), {"ignoreNullFields": "false"})
+    out = records.select(F.col(key).cast("string").alias("key"), value.alias("value"))
+    writer = (
+        out.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

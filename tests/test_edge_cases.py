@@ -11,7 +11,6 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamscore.functions import json_fields, parse_post_time, parse_processed_time
 from streamscore.operators import maintenance
@@ -234,10 +233,15 @@ def test_model_settings_come_from_the_session(spark):
     assert isinstance(factory(), StandInModel) and concurrency == 1
     spark.conf.set("spark.streamscore.model.url", "http://model.invalid/v1/completions")
     try:
+        with pytest.raises(ValueError):
+            backend_from_conf(spark)
+        spark.conf.set("spark.streamscore.model.name", "made-up-model")
         factory, concurrency = backend_from_conf(spark)
         assert isinstance(factory, HttpCompletionModel) and concurrency == 8
+        assert factory.params["max_tokens"] == 20
     finally:
         spark.conf.unset("spark.streamscore.model.url")
+        spark.conf.unset("spark.streamscore.model.name")
 
 
 def test_failed_model_calls_affect_only_their_row(spark):
