@@ -101,11 +101,16 @@ def scoring_lag(events: DataFrame) -> DataFrame:
     )
 
 
-def distinct_ids_per_hour(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact record count and estimated distinct ids per hour (HyperLogLog++)."""
+def distinct_ids_per_hour(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact record count and estimated distinct ids per hour.
+
+    Uses a HyperLogLog sketch with ``2 ** lg_k`` buckets (relative error about
+    ``1.04 / sqrt(2 ** lg_k)``, 0.8 % for 14).  Sketches start sparse, so an
+    hour with few ids costs little, and they merge across tasks.
+    """
     return events.groupBy(_hour().alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("id", rsd).alias("distinct_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("distinct_ids"),
     )
 
 
