@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamscore.functions import parse_processed_time
+from streamscore.functions import json_fields, parse_processed_time
 from streamscore.operators import reports
 from streamscore.operators.records import decode_scored, scored_events
-from streamscore.operators.windows import sliding_average, window_stats, window_table, with_event_time
+from streamscore.operators.windows import sliding_average, window_of, window_stats, window_table, with_event_time
 from streamscore.session import use_utc
 from streamscore.sources.logs import distinct_records, read_table
 
@@ -99,3 +100,22 @@ def event_time(spark: SparkSession, root: str) -> DataFrame:
 def decode_scored_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every scored-log row, decoded into the five scored fields."""
     return decode_scored(_scored_log(spark, root), keep=["seq"])
+
+
+
+def window_avg_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Records and average score per minute and producer ``source`` field.
+
+    ``source`` is null for posts that name none.  Shows whether one client
+    skews the series.
+    """
+    log = _scored_log(spark, root)
+    decoded = json_fields(
+        log, "data", {"source": "string", "sentiment": "number", "processed_timestamp": "string"},
+        keep=["shard", "seq"],
+    )
+    events = distinct_records(with_event_time(decoded))
+    averaged = events.groupBy(window_of("proc_time", 60).alias("window"), "source").agg(
+        F.count(F.lit(1)).alias("n_records"), F.avg("sentiment").alias("avg_sentiment")
+    )
+    return averaged.select(F.col("window.start").alias("window_start"), "source", "n_records", "avg_sentiment")

@@ -111,3 +111,16 @@ DECODE_SCORED_PAYLOADS_SQL = (
     + """
 SELECT seq, id, "timestamp", text, sentiment, processed_timestamp FROM sd"""
 )
+
+WINDOW_AVG_BY_SOURCE_SQL = (
+    "WITH"
+    + distinct_records("sl", "scored_log")
+    + ","
+    + decoded("sd", "sl", "decode(data)", {"source": "string", "sentiment": "number", "processed_timestamp": "string"})
+    + f""",
+ev AS (SELECT *, {parse_time('processed_timestamp')} AS t FROM sd)
+SELECT make_timestamp(CAST(lo AS BIGINT) * 1000000) AS window_start, source, count(*) AS n_records,
+       avg(sentiment) AS avg_sentiment
+FROM (SELECT *, floor(epoch(t) / 60) * 60 AS lo FROM ev WHERE t IS NOT NULL)
+GROUP BY lo, source"""
+)
