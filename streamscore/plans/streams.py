@@ -219,6 +219,7 @@ def run_pipeline(
     database: str = storage.DEFAULT_DATABASE,
     concurrency: int = 1,
     bounded: bool = True,
+    spread: int | None = None,
 ) -> dict:
     """Score, archive both streams, aggregate, and expose the three tables.
 
@@ -247,7 +248,7 @@ def run_pipeline(
 
     launch(
         jobs.start_scoring(posts, folders["scored"], f"{base}/checkpoints/scoring", backend_factory,
-                           clock=clock, trigger=trigger, concurrency=concurrency),
+                           clock=clock, trigger=trigger, concurrency=concurrency, spread=spread),
         jobs.start_archive(posts, folders["archive_posts"], f"{base}/checkpoints/archive-posts",
                            trigger=trigger),
     )
@@ -287,7 +288,7 @@ def live_end_to_end_stream(spark: SparkSession, root: str, interval: str = "1 se
     posts = _log_stream(spark, root, "post_log")
     backend, concurrency = backend_from_conf(spark)
     out = run_pipeline(spark, posts, base, backend, trigger={"processingTime": interval},
-                       concurrency=concurrency, bounded=False)
+                       concurrency=concurrency, bounded=False, spread=spark.sparkContext.defaultParallelism)
     try:
         for query in out["queries"]:
             query.processAllAvailable()
@@ -307,5 +308,5 @@ def score_posts_live_model(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     backend, concurrency = backend_from_conf(spark)
     posts = post_records(spark.read.parquet(table_path(root, "post_log"))).where(is_valid_post())
-    scored = score_posts(posts, backend, concurrency=concurrency)
+    scored = score_posts(posts, backend, concurrency=concurrency, spread=spark.sparkContext.defaultParallelism)
     return scored.select("seq", "id", "timestamp", "text", "sentiment", "processed_timestamp")

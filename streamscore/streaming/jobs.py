@@ -53,16 +53,18 @@ def start_scoring(
     shards: int = DEFAULT_SHARDS,
     concurrency: int = 1,
     dedup_within: str | None = "1 hour",
+    spread: int | None = None,
 ) -> StreamingQuery:
     """Score a post stream and publish the scored records keyed by id.
 
     Posts that cannot be scored are skipped before the model is called.  A
     failed model call scores the fallback and affects no other row.  Only the
-    post fields and the two added fields are published.
+    post fields and the two added fields are published.  ``spread`` deals
+    each micro-batch over that many tasks before the model calls.
     """
     records = distinct_log_records(posts, dedup_within) if dedup_within else posts
     valid = decode_posts(records, keep=["arrival_ts"]).where(is_valid_post())
-    scored = score_posts(valid, backend_factory, clock=clock, concurrency=concurrency)
+    scored = score_posts(valid, backend_factory, clock=clock, concurrency=concurrency, spread=spread)
     encoded = encode_records(scored.select(*SCORED_OUTPUT), key="id", shards=shards)
     writer = encoded.writeStream.format("text").partitionBy("shard").option("lineSep", "\n")
     return _start(writer, checkpoint, scored_root, trigger)
