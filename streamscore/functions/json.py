@@ -44,16 +44,15 @@ def _field_sql(parsed: str, name: str, kind: str) -> str:
     raise ValueError(f"unknown JSON kind {kind!r} for field {name!r}")
 
 
-def json_fields_sql(payload_sql: str, fields: Mapping[str, str]) -> str:
-    """SQL select list decoding ``fields`` from a string payload expression.
+def json_fields_sql(payload_sql: str, fields: Mapping[str, str], source_sql: str) -> str:
+    """A SQL query decoding ``fields`` from a string payload of ``source_sql``.
 
     Used where the decoding has to live in SQL text, such as a view over
-    archived files.
+    archived files.  The payload is parsed once, in an inner query.
     """
-    parsed = f"from_json({payload_sql}, '{_variant_schema(fields)}')"
-    return ", ".join(
-        f"{_field_sql(parsed, name, kind)} AS `{name}`" for name, kind in fields.items()
-    )
+    parsed = f"SELECT from_json({payload_sql}, '{_variant_schema(fields)}') AS _parsed FROM {source_sql}"
+    select = ", ".join(f"{_field_sql('_parsed', name, kind)} AS `{name}`" for name, kind in fields.items())
+    return f"SELECT {select} FROM ({parsed})"
 
 
 def json_fields(df, payload: str | Column, fields: Mapping[str, str], keep=None):

@@ -93,11 +93,11 @@ def archive_lines_sql(path: str, fmt: str, prefix: str) -> str:
     listing of archive lines with ``object_key`` and ``line`` columns.
     """
     if fmt == "text":
-        return f"(SELECT value AS line FROM text.`{path}/{prefix}`) WHERE line <> ''"
+        return f"(SELECT value AS line FROM text.`{path}/{prefix}` WHERE value <> '')"
     if fmt == "parquet":
         return (
-            f"(SELECT line FROM parquet.`{path}` WHERE startswith(object_key, '{prefix}/')) "
-            "WHERE line <> ''"
+            f"(SELECT line FROM parquet.`{path}` "
+            f"WHERE startswith(object_key, '{prefix}/') AND line <> '')"
         )
     raise ValueError(f"unknown archive format {fmt!r}")
 
@@ -120,11 +120,8 @@ def register_posts_tables(
         ("raw_posts", "posts", POST_FIELDS),
         ("scored_posts", "scored", SCORED_FIELDS),
     ):
-        select = json_fields_sql("line", fields)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS "
-            f"SELECT {select} FROM {archive_lines_sql(archive, fmt, prefix)}"
-        )
+        query = json_fields_sql("line", fields, archive_lines_sql(archive, fmt, prefix))
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {query}")
 
 
 def register_windows_table(
