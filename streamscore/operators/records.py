@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamscore.functions import is_json_object, json_fields
+from streamscore.functions import format_iso_micros, is_json_object, json_fields, strip_ws
 from streamscore.schemas import POST_FIELDS, SCORED_FIELDS
+from streamscore.operators.windows import with_event_time
 from streamscore.sources.logs import distinct_records
 
 
@@ -60,8 +61,6 @@ def scored_events(log: DataFrame, fields=("sentiment",), keep=()) -> DataFrame:
     scoring time is missing or unreadable, then removes copies.  Decoding
     before the de-duplication keeps the shuffled rows narrow.
     """
-    from streamscore.operators.windows import with_event_time
-
     wanted = list(dict.fromkeys([*fields, "processed_timestamp"]))
     carry = list(dict.fromkeys(["shard", "seq", *keep]))
     decoded = decode_scored(log, keep=carry, fields=wanted)
@@ -83,8 +82,6 @@ def make_posts(
     Without ``post_id`` each post gets a random UUID; without ``created_at``
     the time of the query.
     """
-    from streamscore.functions import format_iso_micros, strip_ws
-
     post_id = F.expr("uuid()") if post_id is None else post_id
     created_at = F.current_timestamp() if created_at is None else created_at
     return texts.select(

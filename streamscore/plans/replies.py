@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamscore.functions import parse_score as score_of
 from streamscore.operators import replies as ops
-from streamscore.operators.records import is_valid_post, post_records
+from streamscore.operators.records import decode_scored, is_valid_post, post_records
 from streamscore.session import run_dir, use_utc
 from streamscore.sources import storage
 from streamscore.sources.logs import read_table
@@ -51,8 +51,6 @@ def score_from_recorded_replies(spark: SparkSession, root: str) -> DataFrame:
     )
     folder = run_dir(spark, "rescored")
     storage.publish(scored, folder, key="id")
-    from streamscore.operators.records import decode_scored
-
     return decode_scored(storage.read_published(spark, folder), keep=[])
 
 

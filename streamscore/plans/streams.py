@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from streamscore.operators.windows import with_event_time
 from streamscore.operators.backends import backend_from_conf, stand_in_factory
 from streamscore.operators.lateness import late_records
-from streamscore.operators.records import decode_posts, decode_scored, is_valid_post, scored_events
+from streamscore.operators.records import decode_posts, decode_scored, is_valid_post, post_records, scored_events
+from streamscore.operators.scoring import score_posts
 from streamscore.session import run_dir, use_utc
 from streamscore.sources import storage
 from streamscore.sources.logs import table_path
@@ -302,9 +303,6 @@ def live_end_to_end_stream(spark: SparkSession, root: str, interval: str = "1 se
 
 def score_posts_live_model(spark: SparkSession, root: str) -> DataFrame:
     """Valid posts scored by the configured model, calls bounded per task."""
-    from streamscore.operators.records import post_records
-    from streamscore.operators.scoring import score_posts
-
     use_utc(spark)
     backend, concurrency = backend_from_conf(spark)
     posts = post_records(spark.read.parquet(table_path(root, "post_log"))).where(is_valid_post())

@@ -47,6 +47,7 @@ def test_parse_score(spark, root):
 
 
 def test_parse_score_edge_cases():
+    # Made-up model replies, most of them malformed on purpose.
     cases = {"7.5": 7.5, "+3": 3.0, ".5": 0.5, "5.": 5.0, "1e1": 10.0, "42": 42.0, " 7.5\nmore": 7.5,
              "7/10": 0.0, "8.5.": 0.0, "": 0.0, "−3": 0.0, "1d": 0.0, "0x1p3": 0.0, "1_0": 0.0,
              "٣": 0.0, "nan": 0.0, "inf": 0.0, "1e999": 0.0, "　-2\t": -2.0, None: 0.0}
@@ -55,10 +56,9 @@ def test_parse_score_edge_cases():
 
 
 def test_parse_score_in_spark(spark):
-    from pyspark.sql import functions as F
-
     from streamscore.functions import parse_score
 
+    # Made-up model replies, most of them malformed on purpose.
     replies = [" 7.5\nmore", "8.5.", "1d", "0x1p3", "1_0", "٣", "nan", "inf", "1e999", "−3",
                "4,5", "Score: 6", "　-2\t", ".5", "5.", "+3", None, ""]
     df = spark.createDataFrame([(r,) for r in replies], "reply string")
