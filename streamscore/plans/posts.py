@@ -49,9 +49,15 @@ def _with_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Records that cannot be scored, with the first reason, payload unchanged."""
+    """Records that cannot be scored, with the first reason, payload unchanged.
+
+    They are written to a quarantine table (the streaming pipeline keeps one
+    beside its scoring query) and read back from it.
+    """
     bad = _with_reasons(spark, root).where(F.col("reason").isNotNull())
-    return bad.select("seq", "shard", "arrival_ts", "reason", "data")
+    table = f"{run_dir(spark, 'quarantine')}/quarantine"
+    bad.select("seq", "shard", "arrival_ts", "reason", "data").write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def bad_payload_report(spark: SparkSession, root: str) -> DataFrame:

@@ -113,11 +113,17 @@ def window_sentiment_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_scored_records(spark: SparkSession, root: str) -> DataFrame:
-    """Scored records a one-minute aggregation with a 30 s delay drops as late."""
+    """Scored records a one-minute aggregation with a 30 s delay drops as late.
+
+    They are written to a side table, so they can be counted or re-aggregated
+    instead of vanishing.
+    """
     use_utc(spark)
     log = spark.read.parquet(table_path(root, "scored_log"))
     events = scored_events(log, fields=("id",), keep=("seq", "arrival_ts"))
-    return late_records(events, 60, 30)
+    side = f"{run_dir(spark, 'late-records')}/late"
+    late_records(events, 60, 30).write.parquet(side)
+    return spark.read.parquet(side)
 
 
 POSTS_SCHEMA = StructType(
@@ -224,18 +230,20 @@ def run_pipeline(
 ) -> dict:
     """Score, archive both streams, aggregate, and expose the three tables.
 
+    Posts that cannot be scored go to a quarantine table beside the scoring.
     The scored stream is written once, by the scoring query; the archive and
     the aggregation read it back, so the model is never called twice for a
     record.  Every query has its own checkpoint under ``base``.  With
     ``bounded`` the queries run to the end of their input in two phases
-    (scoring and the post archive, then the scored archive and the
-    aggregation); otherwise they are all started and returned running.
+    (scoring, the post archive and the quarantine, then the scored archive
+    and the aggregation); otherwise they are all started and returned running.
     """
     folders = {
         "scored": f"{base}/streams/scored",
         "archive_posts": f"{base}/archive/posts",
         "archive_scored": f"{base}/archive/scored",
         "windows": f"{base}/aggregated/data",
+        "quarantine": f"{base}/quarantine",
     }
     started = []
 
@@ -252,6 +260,8 @@ def run_pipeline(
                            clock=clock, trigger=trigger, concurrency=concurrency, spread=spread),
         jobs.start_archive(posts, folders["archive_posts"], f"{base}/checkpoints/archive-posts",
                            trigger=trigger),
+        jobs.start_quarantine(posts, folders["quarantine"], f"{base}/checkpoints/quarantine",
+                              trigger=trigger),
     )
     launch(
         jobs.start_archive(stream_published(spark, folders["scored"]), folders["archive_scored"],
@@ -293,7 +303,7 @@ def live_end_to_end_stream(spark: SparkSession, root: str, interval: str = "1 se
     try:
         for query in out["queries"]:
             query.processAllAvailable()
-        for query in out["queries"][2:]:
+        for query in out["queries"][3:]:
             query.processAllAvailable()
     finally:
         for query in out["queries"]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamscore.operators.records import decode_posts, decode_scored, is_valid_post
+from streamscore.operators.records import decode_posts, decode_scored, is_valid_post, rejection_reason
 from streamscore.operators.scoring import score_posts
 from streamscore.operators.windows import flatten_window, window_of, with_event_time, with_lateness
 from streamscore.sources.storage import DEFAULT_SHARDS, encode_records
@@ -131,6 +131,25 @@ def write_windows_stream(windows: DataFrame, root: str, checkpoint: str, trigger
     return _start(writer, checkpoint, root, trigger)
 
 
+def start_quarantine(
+    posts: DataFrame,
+    root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    dedup_within: str | None = "1 hour",
+) -> StreamingQuery:
+    """Set aside the posts that cannot be scored, with their reason, in a Parquet table.
+
+    Runs beside the scoring query on the same stream, so a rejected record is
+    kept (payload unchanged) instead of silently skipped.
+    """
+    records = distinct_log_records(posts, dedup_within) if dedup_within else posts
+    decoded = decode_posts(records, keep=["seq", "shard", "arrival_ts", "data"])
+    rejected = decoded.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    out = rejected.select("seq", "shard", "arrival_ts", "reason", "data")
+    return _start(out.writeStream.format("parquet"), checkpoint, root, trigger)
+
+
 def start_archive(log: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
                   dedup_within: str | None = "1 hour") -> StreamingQuery:
     """Copy each record's payload unchanged into text files, one record per line."""

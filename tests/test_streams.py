@@ -140,3 +140,24 @@ def test_sentiment_end_to_end(spark, root):
     expected = _closed(oracle.window_rows(events, 60), events, 60)
     assert_same_rows(plans.sentiment_end_to_end(spark, root), expected,
                      ["avg_sentiment", "date", "window_start", "window_end"])
+
+
+def test_pipeline_quarantines_what_it_cannot_score(spark, sf001):
+    from streamscore.operators.backends import stand_in_factory
+    from streamscore.session import run_dir
+    from streamscore.streaming.sources import stream_log
+
+    base = run_dir(spark, "pipeline-quarantine")
+    out = plans.run_pipeline(spark, stream_log(spark, f"{sf001}/post_log.parquet"), base, stand_in_factory,
+                             trigger={"availableNow": True}, database="pipeline_check")
+    got = sorted(r["reason"] for r in spark.read.parquet(out["folders"]["quarantine"]).collect())
+    want = sorted(oracle.reason(r) for r in oracle.post_records(sf001) if oracle.reason(r))
+    assert got == want
+    tables = {t.name for t in spark.catalog.listTables("pipeline_check")}
+    assert {"raw_posts", "scored_posts", "windows"} <= tables
+
+
+def test_live_pipeline_scores_every_valid_post(spark, sf001):
+    got = plans.live_end_to_end_stream(spark, sf001, interval="1 second")
+    want = sorted(oracle.stand_in_score(r["text"]) for r in oracle.post_records(sf001) if oracle.is_valid(r))
+    assert sorted(r["sentiment"] for r in got.collect()) == want
