@@ -268,3 +268,41 @@ def test_fallback_can_leave_failures_out(spark, fallback):
     df = spark.createDataFrame([("oops",), (" 4",)], "reply STRING")
     got = [r[0] for r in df.select(parse_score("reply", fallback)).collect()]
     assert got == [fallback, 4.0]
+
+
+def test_the_model_is_called_once_per_row(spark):
+    from streamscore.operators.scoring import score_posts
+
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        def complete(self, prompt):
+            calls.add(1)
+            return " 1.5"
+
+        def close(self):
+            pass
+
+    df = spark.createDataFrame([(str(i), f"text {i}") for i in range(50)], "id STRING, text STRING")
+    scored = score_posts(df.repartition(4), Counting)
+    picked = scored.where("sentiment > 1").select("id", "sentiment", "processed_timestamp")
+    assert picked.count() == 50
+    assert calls.value == 50
+
+
+def test_merging_twice_changes_nothing(spark):
+    from streamscore.operators.maintenance import merge_windows
+
+    cols = "avg_sentiment DOUBLE, date STRING, window_start STRING, window_end STRING"
+    history = spark.createDataFrame(
+        [(1.0, "2024-01-01", "2024-01-01 00:00:00", "2024-01-01 00:01:00"),
+         (1.0, "2024-01-01", "2024-01-01 00:00:00", "2024-01-01 00:01:00"),
+         (2.0, "2024-01-01", "2024-01-01 00:01:00", "2024-01-01 00:02:00"),
+         (float("nan"), "2024-01-01", "2024-01-01 00:02:00", "2024-01-01 00:03:00")], cols)
+    fresh = spark.createDataFrame([(5.0, "2024-01-01", "2024-01-01 00:01:00", "2024-01-01 00:02:00")], cols)
+    once = merge_windows(history, fresh)
+    twice = merge_windows(once, fresh)
+    key = lambda rows: sorted(repr(tuple(r)) for r in rows)
+    assert key(once.collect()) == key(twice.collect())
+    assert {r["window_start"][11:16]: r["avg_sentiment"] for r in once.collect()}["00:01"] == 5.0
+    assert once.count() == 3
