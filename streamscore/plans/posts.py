@@ -61,36 +61,43 @@ def quarantine_bad_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_payload_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected post records per hour of arrival and reason."""
     bad = _with_reasons(spark, root).where(F.col("reason").isNotNull())
     return traffic.rejects_per_hour(bad)
 
 
 def schema_drift_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level payload fields on the post stream beyond id, timestamp and text, with their record counts."""
     records = distinct_records(_post_log(spark, root).select("shard", "seq", "data"))
     return traffic.unknown_fields(records)
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Post ids delivered more than once, split into consumer re-reads and producer re-sends."""
     decoded = decode_posts(_post_log(spark, root), keep=["shard", "seq"])
     return traffic.delivery_counts(decoded)
 
 
 def hot_partition_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The ten partition keys with the most post records, with their share of traffic."""
     records = distinct_records(_post_log(spark, root).select("shard", "seq", "partition_key"))
     return traffic.top_keys(records, 10)
 
 
 def approx_hot_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Partition keys above 1 % of the post-stream records, from one bounded-memory pass."""
     records = distinct_records(_post_log(spark, root).select("shard", "seq", "partition_key"))
     return heavy_hitters(records, "partition_key", share=0.01, capacity=1000)
 
 
 def shard_load_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Records and payload bytes per shard and hour of arrival."""
     records = distinct_records(_post_log(spark, root).select("shard", "seq", "arrival_ts", "data"))
     return traffic.shard_load(records)
 
 
 def ingest_lag_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of arrival, how long posts took to reach the stream after being written."""
     records = post_records(_post_log(spark, root), keep=("arrival_ts",))
     return traffic.ingest_lag(records)
 
@@ -126,6 +133,7 @@ def orphan_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_prompt(spark: SparkSession, root: str) -> DataFrame:
+    """The scoring prompt of each valid post."""
     posts = post_records(_post_log(spark, root)).where(is_valid_post())
     return posts.select("seq", "id", prompt_of("text").alias("prompt"))
 

@@ -19,10 +19,12 @@ def _replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_reply_health(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, outcomes and latency of the scoring model per model and hour."""
     return ops.reply_health(_replies(spark, root))
 
 
 def reply_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Successful model replies that are not one plain number, with how often each occurs."""
     return ops.parse_failures(_replies(spark, root))
 
 

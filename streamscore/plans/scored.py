@@ -42,14 +42,17 @@ def window_count_and_avg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Record count and average score per UTC day of scoring, from records."""
     return reports.daily_average(scored_events(_scored_log(spark, root)))
 
 
 def sentiment_histogram_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Scores per day in one-point buckets, out-of-range, NaN and missing scores apart."""
     return reports.daily_histogram(scored_events(_scored_log(spark, root)))
 
 
 def top_negative_posts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The three lowest-scored records of each hour of scoring."""
     events = scored_events(
         _scored_log(spark, root), fields=("id", "text", "sentiment"), keep=("seq",)
     )
@@ -57,10 +60,12 @@ def top_negative_posts_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fallback_share_by_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per minute, the share of scores equal to the 0.0 failure fallback."""
     return reports.fallback_share(scored_events(_scored_log(spark, root)), 60)
 
 
 def out_of_range_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scored records whose score is NaN, infinite or outside [-10, 10]."""
     log = _scored_log(spark, root)
     decoded = decode_scored(
         log, keep=["shard", "seq"], fields=["id", "sentiment", "processed_timestamp"]
@@ -70,6 +75,7 @@ def out_of_range_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scoring_lag_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of scoring, seconds between writing and scoring a post."""
     events = scored_events(_scored_log(spark, root), fields=("timestamp",))
     return reports.scoring_lag(events)
 
@@ -80,11 +86,13 @@ def sliding_window_avg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_posts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Records per hour of scoring and the estimated number of distinct post ids among them."""
     events = scored_events(_scored_log(spark, root), fields=("id",))
     return reports.distinct_ids_per_hour(events)
 
 
 def approx_sentiment_quantiles_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile score per hour of scoring."""
     return reports.score_quantiles_per_hour(scored_events(_scored_log(spark, root)))
 
 

@@ -47,10 +47,12 @@ def merge_windows_into_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of minutes missing from the stored one-minute window series."""
     return maintenance.gaps(_window_log(spark, root), 60)
 
 
 def window_length_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored window rows whose length is not one minute."""
     return maintenance.off_length(_window_log(spark, root), 60)
 
 
@@ -85,10 +87,12 @@ def _archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_duplicate_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Archive files delivered twice under different names, each with the first name of its group."""
     return maintenance.duplicate_objects(_archive(spark, root))
 
 
 def archive_unreadable_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Archive lines that are empty, not JSON, or a JSON object followed by more text."""
     return maintenance.unreadable_lines(_archive(spark, root))
 
 
@@ -111,12 +115,14 @@ def _register_all(spark: SparkSession, root: str, database: str) -> None:
 
 
 def raw_posts_table(spark: SparkSession, root: str, database: str = storage.DEFAULT_DATABASE) -> DataFrame:
+    """The raw posts table over the archived post lines: three decoded string columns."""
     use_utc(spark)
     storage.register_posts_tables(spark, table_path(root, "archive_lines"), "parquet", database)
     return spark.table(f"`{database}`.`raw_posts`")
 
 
 def scored_posts_table(spark: SparkSession, root: str, database: str = storage.DEFAULT_DATABASE) -> DataFrame:
+    """The scored posts table over the archived scored lines: five typed columns."""
     use_utc(spark)
     storage.register_posts_tables(spark, table_path(root, "archive_lines"), "parquet", database)
     return spark.table(f"`{database}`.`scored_posts`")
@@ -128,6 +134,7 @@ def preview_raw_posts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def preview_scored_posts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Any ``n`` rows of the scored posts table."""
     return scored_posts_table(spark, root).limit(n)
 
 

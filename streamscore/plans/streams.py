@@ -212,6 +212,7 @@ def archive_post_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_scored_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored-stream payload, unchanged, one per line of text files."""
     return _archive(spark, root, "scored_log")
 
 
