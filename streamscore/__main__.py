@@ -1,7 +1,8 @@
 """Run one job over a folder of tables.
 
-    spark-submit -m streamscore JOB TABLES [--out PATH] [--format parquet|json|csv] [--show N]
+    python -m streamscore JOB TABLES [--out PATH] [--format parquet|json|csv] [--show N]
     python -m streamscore --list
+    spark-submit --py-files streamscore.zip streamscore/__main__.py JOB TABLES --out PATH
 
 With ``--out`` the result is written there (overwriting); otherwise the first
 rows are printed.
