@@ -7,9 +7,10 @@ is the strictest batching, so the list covers every record that any batching
 of the same stream could drop.
 
 The running maximum over the arrival order is computed without one global
-sort: records are bucketed by minute of arrival, each bucket keeps its own
-running maximum, and the maximum of all earlier buckets comes from a table of
-one row per bucket.
+sort: records are bucketed by minute of arrival and each minute keeps its own
+running maximum; the maximum of all earlier minutes comes from one row per
+minute, ordered within its day, and the maximum of all earlier days from one
+row per day.  Only that last, day-sized table is ordered as a whole.
 """
 
 from __future__ import annotations
@@ -24,14 +25,22 @@ def late_records(events: DataFrame, seconds: int = 60, delay_s: int = 30) -> Dat
     ``events`` holds distinct records with ``proc_time`` (not null),
     ``arrival_ts``, ``seq``, ``shard`` and ``id``.
     """
+    before = (Window.unboundedPreceding, -1)
     bucketed = events.withColumn("bucket", F.date_trunc("minute", "arrival_ts"))
-    earlier_in_bucket = Window.partitionBy("bucket").orderBy("arrival_ts", "seq", "shard").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    earlier_in_bucket = Window.partitionBy("bucket").orderBy("arrival_ts", "seq", "shard").rowsBetween(*before)
     with_running = bucketed.withColumn("before_in_bucket", F.max("proc_time").over(earlier_in_bucket))
-    buckets = bucketed.groupBy("bucket").agg(F.max("proc_time").alias("bucket_max"))
-    earlier_buckets = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = buckets.select("bucket", F.max("bucket_max").over(earlier_buckets).alias("before_bucket"))
+    buckets = bucketed.groupBy("bucket").agg(F.max("proc_time").alias("bucket_max")).withColumn(
+        "day", F.to_date("bucket")
+    )
+    earlier_in_day = Window.partitionBy("day").orderBy("bucket").rowsBetween(*before)
+    minutes = buckets.withColumn("before_in_day", F.max("bucket_max").over(earlier_in_day))
+    days = buckets.groupBy("day").agg(F.max("bucket_max").alias("day_max"))
+    earlier_days = days.select(
+        "day", F.max("day_max").over(Window.orderBy("day").rowsBetween(*before)).alias("before_day")
+    )
+    prefix = minutes.join(earlier_days, "day").select(
+        "bucket", F.greatest("before_in_day", "before_day").alias("before_bucket")
+    )
     joined = with_running.join(prefix, "bucket")
     greatest_before = F.greatest("before_in_bucket", "before_bucket")
     watermark = F.timestamp_micros(F.unix_micros(greatest_before) - F.lit(delay_s * 1_000_000))
