@@ -6,11 +6,10 @@ delay; it is late when its window has already ended at that watermark.  This
 is the strictest batching, so the list covers every record that any batching
 of the same stream could drop.
 
-The running maximum over the arrival order is computed without one global
-sort: records are bucketed by minute of arrival and each minute keeps its own
-running maximum; the maximum of all earlier minutes comes from one row per
-minute, ordered within its day, and the maximum of all earlier days from one
-row per day.  Only that last, day-sized table is ordered as a whole.
+The running maximum over the arrival order is a distributed prefix scan: the
+records are range-partitioned on the arrival order into even chunks (even
+when one minute holds a third of them), each chunk keeps its own running
+maximum, and the maximum of all earlier chunks comes from one row per chunk.
 """
 
 from __future__ import annotations
@@ -18,31 +17,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ORDER = ["arrival_ts", "seq", "shard"]
 
-def late_records(events: DataFrame, seconds: int = 60, delay_s: int = 30) -> DataFrame:
+
+def late_records(events: DataFrame, seconds: int = 60, delay_s: int = 30, chunks: int | None = None) -> DataFrame:
     """``seq, id, event_time, arrival_ts, watermark`` of each late record.
 
     ``events`` holds distinct records with ``proc_time`` (not null),
-    ``arrival_ts``, ``seq``, ``shard`` and ``id``.
+    ``arrival_ts``, ``seq``, ``shard`` and ``id``.  ``chunks`` defaults to the
+    session's shuffle partitions.
     """
     before = (Window.unboundedPreceding, -1)
-    bucketed = events.withColumn("bucket", F.date_trunc("minute", "arrival_ts"))
-    earlier_in_bucket = Window.partitionBy("bucket").orderBy("arrival_ts", "seq", "shard").rowsBetween(*before)
-    with_running = bucketed.withColumn("before_in_bucket", F.max("proc_time").over(earlier_in_bucket))
-    buckets = bucketed.groupBy("bucket").agg(F.max("proc_time").alias("bucket_max")).withColumn(
-        "day", F.to_date("bucket")
-    )
-    earlier_in_day = Window.partitionBy("day").orderBy("bucket").rowsBetween(*before)
-    minutes = buckets.withColumn("before_in_day", F.max("bucket_max").over(earlier_in_day))
-    days = buckets.groupBy("day").agg(F.max("bucket_max").alias("day_max"))
-    earlier_days = days.select(
-        "day", F.max("day_max").over(Window.orderBy("day").rowsBetween(*before)).alias("before_day")
-    )
-    prefix = minutes.join(earlier_days, "day").select(
-        "bucket", F.greatest("before_in_day", "before_day").alias("before_bucket")
-    )
-    joined = with_running.join(prefix, "bucket")
-    greatest_before = F.greatest("before_in_bucket", "before_bucket")
+    count = chunks or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = events.repartitionByRange(count, *ORDER).withColumn("chunk", F.spark_partition_id())
+    earlier_in_chunk = Window.partitionBy("chunk").orderBy(*ORDER).rowsBetween(*before)
+    with_running = ranged.withColumn("before_in_chunk", F.max("proc_time").over(earlier_in_chunk))
+    chunk_max = ranged.groupBy("chunk").agg(F.max("proc_time").alias("chunk_max"))
+    earlier_chunks = Window.orderBy("chunk").rowsBetween(*before)
+    prefix = chunk_max.select("chunk", F.max("chunk_max").over(earlier_chunks).alias("before_chunk"))
+    joined = with_running.join(F.broadcast(prefix), "chunk")
+    greatest_before = F.greatest("before_in_chunk", "before_chunk")
     watermark = F.timestamp_micros(F.unix_micros(greatest_before) - F.lit(delay_s * 1_000_000))
     window_end = (F.floor(F.unix_seconds("proc_time") / seconds) + 1) * seconds
     flagged = joined.withColumn("watermark", watermark)

@@ -306,3 +306,31 @@ def test_merging_twice_changes_nothing(spark):
     assert key(once.collect()) == key(twice.collect())
     assert {r["window_start"][11:16]: r["avg_sentiment"] for r in once.collect()}["00:01"] == 5.0
     assert once.count() == 3
+
+
+def test_late_records_with_a_burst_minute(spark):
+    import random
+
+    from streamscore.operators.lateness import late_records
+
+    rng = random.Random(7)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        # A third of the records arrive within one minute; event times wander.
+        arrival = start + dt.timedelta(seconds=30 + i * 0.05) if i % 3 == 0 else start + dt.timedelta(minutes=i)
+        event = arrival - dt.timedelta(seconds=rng.randint(0, 400))
+        rows.append((i, "s", f"id{i}", event, arrival))
+    df = spark.createDataFrame(rows, "seq BIGINT, shard STRING, id STRING, proc_time TIMESTAMP, arrival_ts TIMESTAMP")
+    got = {r["seq"]: r["watermark"] for r in late_records(df, chunks=5).collect()}
+    expected = {}
+    top = None
+    for seq, _, _, event, arrival in sorted(rows, key=lambda r: (r[4], r[0])):
+        if top is not None:
+            mark = top - dt.timedelta(seconds=30)
+            end = start + dt.timedelta(seconds=(int((event - start).total_seconds()) // 60 + 1) * 60)
+            if end <= mark:
+                expected[seq] = mark
+        top = event if top is None else max(top, event)
+    assert expected
+    assert {k: v.replace(tzinfo=None) for k, v in got.items()} == expected
