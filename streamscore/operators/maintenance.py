@@ -44,8 +44,9 @@ def gaps(windows: DataFrame, seconds: int = 60) -> DataFrame:
     """Runs of missing windows between the first and last stored one.
 
     Consecutive starts are paired within each day, so the work spreads over
-    days; each day's last start is paired with the first start of the next day
-    that has one, from a table of one row per day.
+    days and no task holds more than one day (at most 1,440 distinct minute
+    starts); each day's last start is paired with the first start of the next
+    day that has one, from a table of one row per day.
     """
     starts = (
         windows.where(window_length_s() == seconds)
