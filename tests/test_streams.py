@@ -161,3 +161,13 @@ def test_live_pipeline_scores_every_valid_post(spark, sf001):
     got = plans.live_end_to_end_stream(spark, sf001, interval="1 second")
     want = sorted(oracle.stand_in_score(r["text"]) for r in oracle.post_records(sf001) if oracle.is_valid(r))
     assert sorted(r["sentiment"] for r in got.collect()) == want
+
+
+def test_window_sink_layout(spark, tiny):
+    files = plans.window_sentiment_stream(spark, tiny).inputFiles()
+    assert files
+    assert all("/date=" in f and f.endswith(".json") for f in files)
+    root = files[0].split("/date=")[0].removeprefix("file:")
+    import os
+
+    assert os.path.isdir(os.path.join(root, "_spark_metadata"))
