@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     and the number of links never grows.  A round's links are checkpointed, so
     lost executors don't restart the search.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    nodes = both.select("a").distinct()
-    current = both.where("a > b").distinct().checkpoint()
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    nodes = links.select("a").union(links.select("b")).distinct()
+    current = links.where("a > b")
     while True:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
