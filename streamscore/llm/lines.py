@@ -75,11 +75,13 @@ def remove_repeated_lines(
         .select("hash", "original")
     )
     found = chunks.join(repeated, "hash")
-    originals = found.where(F.col("place") == F.col("original")).select("hash", F.col("content").alias("bytes"))
+    originals = found.where(F.col("place") == F.col("original")).select(
+        "hash", F.col("content").alias("bytes"), (F.col("end") - F.col("place.first")).alias("n")
+    )
     removed = (
         found.where(F.col("place") > F.col("original"))
         .join(originals, "hash")
-        .where(F.col("content") == F.col("bytes"))
+        .where((F.col("end") - F.col("place.first") == F.col("n")) & (F.col("content") == F.col("bytes")))
         .groupBy("place.id")
         .agg(F.array_sort(F.collect_set(F.struct("place.first", "end"))).alias("removed"))
     )

@@ -111,17 +111,15 @@ def _substring_ranks(text: np.ndarray, leftmost: np.ndarray, ordered: np.ndarray
 def _order_by_pairs(ranks: np.ndarray) -> np.ndarray:
     """The order of the suffixes of a sequence of ranks."""
     n, away = len(ranks), 1
-    while True:
-        order = np.argsort(ranks, kind="stable")
-        if ranks[order[-1]] == n - 1:
-            return order
+    order = np.argsort(ranks)
+    while ranks[order[-1]] < n - 1:
         following = np.zeros(n, np.int64)
         following[: max(n - away, 0)] = ranks[away:] + 1
         pairs = ranks * (n + 1) + following
-        order = np.argsort(pairs, kind="stable")
-        ranks = np.empty(n, np.int64)
-        ranks[order] = np.concatenate(([0], np.cumsum(pairs[order[1:]] != pairs[order[:-1]])))
+        order = np.argsort(pairs)
+        ranks[order] = np.concatenate(([0], np.cumsum(np.diff(pairs[order]) != 0)))
         away *= 2
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -138,19 +136,33 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, array: np.ndarray, limit: int) -> np.ndarray:
-    """For each suffix, in the order of the text, the bytes it shares with the one before it in ``array``.
+    """For each suffix, in the order of the text, the symbols it shares with the one before it in ``array``.
 
-    Counts no further than ``limit``.
+    Counts no further than ``limit``.  In the order of the text the number
+    falls by at most one from suffix to suffix, so every eighth is counted
+    from its start and the others from what that one leaves them.
     """
     before = np.full(len(text), -1, np.int64)
     before[array[1:]] = array[:-1]
+    padded = np.concatenate((text, np.zeros(limit + 16, text.dtype))).astype(np.uint64)
+    fours = padded[:-3] | padded[1:-2] << 16 | padded[2:-1] << 32 | padded[3:] << 48
     shared = np.zeros(len(text), np.int64)
-    padded = np.concatenate((text, np.zeros(limit, text.dtype)))
-    left = np.flatnonzero(before >= 0)
-    for away in range(limit):
-        left = left[padded[left + away] == padded[before[left] + away]]
-        shared[left] += 1
-    return shared
+
+    def count(left: np.ndarray, most: int) -> None:
+        left = left[(before[left] >= 0) & (shared[left] < most)]
+        while len(left):
+            known = shared[left]
+            differ = fours[left + known] ^ fours[before[left] + known]
+            for symbols in (1, 2, 3, 4):
+                known += differ << (64 - 16 * symbols) == 0
+            shared[left] = known
+            left = left[(differ == 0) & (known < most)]
+
+    places = np.arange(len(text))
+    count(places[::8], limit + 8)
+    shared = np.maximum(shared[places - places % 8] - places % 8, 0)
+    count(places[places % 8 > 0], limit)
+    return np.minimum(shared, limit)
 
 
 def _index(passages: list[bytes], documents: list[int], window: int) -> Iterator[np.ndarray]:
