@@ -28,6 +28,7 @@ from streamscore.operators.records import make_posts, valid_posts
 from streamscore.operators.scoring import build_prompt, complete_prompts, score_posts
 from streamscore.operators.windows import flatten_window, windowed_average, with_event_time, with_lateness
 from streamscore.plans.streams import run_pipeline
+from streamscore.session import use_utc
 from streamscore.sources import storage
 from streamscore.streaming import jobs
 from streamscore.streaming.sources import after_start, start_time, stream_log
@@ -190,6 +191,7 @@ def run_scoring(spark: SparkSession, posts_log: str, scored_log: str, checkpoint
 def run_aggregation(spark: SparkSession, scored_log: str, root: str, checkpoint: str, window_seconds: int = 60,
                     delay: str = "30 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Turn a scored log into windowed averages written by date."""
+    use_utc(spark)
     return jobs.start_window_average(stream_log(spark, scored_log), root, checkpoint, seconds=window_seconds,
                                      delay=delay, trigger=trigger)
 

@@ -1,6 +1,6 @@
 """Column expressions used by the operators; all run inside the JVM."""
 
-from streamscore.functions.json import is_json_object, json_fields, json_fields_sql
+from streamscore.functions.json import is_json_object, json_fields, json_fields_sql, json_keys
 from streamscore.functions.scores import SCORE_PATTERN, parse_score
 from streamscore.functions.text import WHITESPACE, strip_ws
 from streamscore.functions.time import (
@@ -20,6 +20,7 @@ __all__ = [
     "format_iso_seconds_z",
     "format_second",
     "is_json_object",
+    "json_keys",
     "json_fields",
     "json_fields_sql",
     "parse_post_time",

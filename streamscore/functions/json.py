@@ -6,7 +6,8 @@ Payloads are UTF-8 JSON objects.  The decoding rules are:
 * when several objects are concatenated, only the first counts;
 * a field whose JSON value has another type than the declared one is null
   (an integer ``id`` is null, a quoted ``"7.5"`` score is null);
-* numbers keep ``NaN`` and infinities.
+* numbers keep ``NaN`` and infinities, which JSON proper lacks; other
+  departures from JSON, such as single quotes, make a payload unreadable.
 
 ``from_json`` alone would turn a number into its text for a string field, so
 each field is first read as a ``VARIANT`` and its JSON type is checked before
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
 _DECODES = itertools.count(1)
+_OPTIONS = {"allowSingleQuotes": "false"}
+_OPTIONS_SQL = "map('allowSingleQuotes', 'false')"
 
 
 def _variant_schema(fields: Mapping[str, str]) -> str:
@@ -50,7 +53,7 @@ def json_fields_sql(payload_sql: str, fields: Mapping[str, str], source_sql: str
     Used where the decoding has to live in SQL text, such as a view over
     archived files.  The payload is parsed once, in an inner query.
     """
-    parsed = f"SELECT from_json({payload_sql}, '{_variant_schema(fields)}') AS _parsed FROM {source_sql}"
+    parsed = f"SELECT from_json({payload_sql}, '{_variant_schema(fields)}', {_OPTIONS_SQL}) AS _parsed FROM {source_sql}"
     select = ", ".join(f"{_field_sql('_parsed', name, kind)} AS `{name}`" for name, kind in fields.items())
     return f"SELECT {select} FROM ({parsed})"
 
@@ -66,7 +69,7 @@ def json_fields(df, payload: str | Column, fields: Mapping[str, str], keep=None)
     keep_cols = df.columns if keep is None else list(keep)
     parsed = df.select(
         *keep_cols,
-        F.from_json(payload_col.cast("string"), _variant_schema(fields)).alias("_parsed"),
+        F.from_json(payload_col.cast("string"), _variant_schema(fields), _OPTIONS).alias("_parsed"),
     )
     decoded = parsed.select(
         *keep_cols,
@@ -77,7 +80,12 @@ def json_fields(df, payload: str | Column, fields: Mapping[str, str], keep=None)
     return decoded.observe(f"decoded_payloads_{next(_DECODES)}", F.count(F.lit(1)).alias("rows"))
 
 
+def json_keys(payload: str | Column) -> Column:
+    """The top-level keys of the payload's first JSON object, read as the fields are; null without one."""
+    payload_col = F.col(payload) if isinstance(payload, str) else payload
+    return F.map_keys(F.from_json(payload_col.cast("string"), "map<string, variant>", _OPTIONS))
+
+
 def is_json_object(payload: str | Column) -> Column:
     """True when the payload starts with a complete JSON object."""
-    payload_col = F.col(payload) if isinstance(payload, str) else payload
-    return F.json_object_keys(payload_col.cast("string")).isNotNull()
+    return json_keys(payload).isNotNull()

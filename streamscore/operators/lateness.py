@@ -6,10 +6,10 @@ delay; it is late when its window has already ended at that watermark.  This
 is the strictest batching, so the list covers every record that any batching
 of the same stream could drop.
 
-The running maximum over the arrival order is a distributed prefix scan: the
-records are range-partitioned on the arrival order into even chunks (even
-when one minute holds a third of them), each chunk keeps its own running
-maximum, and the maximum of all earlier chunks comes from one row per chunk.
+The running maximum over the arrival order is a distributed prefix scan: each
+second of arrival keeps its own running maximum, and the maximum before it
+comes from the earlier seconds of its hour and the earlier hours.  Seconds and
+hours depend on the record alone, so every use of the data agrees on them.
 """
 
 from __future__ import annotations
@@ -20,23 +20,26 @@ from pyspark.sql import functions as F
 ORDER = ["arrival_ts", "seq", "shard"]
 
 
-def late_records(events: DataFrame, seconds: int = 60, delay_s: int = 30, chunks: int | None = None) -> DataFrame:
+def late_records(events: DataFrame, seconds: int = 60, delay_s: int = 30) -> DataFrame:
     """``seq, id, event_time, arrival_ts, watermark`` of each late record.
 
     ``events`` holds distinct records with ``proc_time`` (not null),
-    ``arrival_ts``, ``seq``, ``shard`` and ``id``.  ``chunks`` defaults to the
-    session's shuffle partitions.
+    ``arrival_ts``, ``seq``, ``shard`` and ``id``.
     """
     before = (Window.unboundedPreceding, -1)
-    count = chunks or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = events.repartitionByRange(count, *ORDER).withColumn("chunk", F.spark_partition_id())
-    earlier_in_chunk = Window.partitionBy("chunk").orderBy(*ORDER).rowsBetween(*before)
-    with_running = ranged.withColumn("before_in_chunk", F.max("proc_time").over(earlier_in_chunk))
-    chunk_max = ranged.groupBy("chunk").agg(F.max("proc_time").alias("chunk_max"))
-    earlier_chunks = Window.orderBy("chunk").rowsBetween(*before)
-    prefix = chunk_max.select("chunk", F.max("chunk_max").over(earlier_chunks).alias("before_chunk"))
-    joined = with_running.join(F.broadcast(prefix), "chunk")
-    greatest_before = F.greatest("before_in_chunk", "before_chunk")
+    second = F.unix_seconds("arrival_ts")
+    timed = events.withColumn("second", second)
+    in_second = Window.partitionBy("second").orderBy(*ORDER).rowsBetween(*before)
+    with_running = timed.withColumn("before_in_second", F.max("proc_time").over(in_second))
+    seconds_seen = timed.groupBy(F.floor(F.col("second") / 3600).alias("hour"), "second").agg(F.max("proc_time").alias("most"))
+    in_hour = Window.partitionBy("hour").orderBy("second").rowsBetween(*before)
+    hours = seconds_seen.groupBy("hour").agg(F.max("most").alias("most"))
+    earlier_hours = F.max("most").over(Window.orderBy("hour").rowsBetween(*before))  # one row per hour
+    starts = seconds_seen.withColumn("before_in_hour", F.max("most").over(in_hour)).join(
+        hours.select("hour", earlier_hours.alias("before_hour")), "hour"
+    )
+    joined = with_running.join(starts.select("second", "before_in_hour", "before_hour"), "second")
+    greatest_before = F.greatest("before_in_second", "before_in_hour", "before_hour")
     watermark = F.timestamp_micros(F.unix_micros(greatest_before) - F.lit(delay_s * 1_000_000))
     window_end = (F.floor(F.unix_seconds("proc_time") / seconds) + 1) * seconds
     flagged = joined.withColumn("watermark", watermark)

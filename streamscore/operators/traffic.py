@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamscore.functions import parse_post_time
+from streamscore.functions import json_keys, parse_post_time
 
 
 def _hour(col: str):
@@ -72,7 +72,7 @@ def ingest_lag(decoded: DataFrame, late_after_s: float = 300.0) -> DataFrame:
 
 def unknown_fields(records: DataFrame, known=("id", "timestamp", "text"), payload="data") -> DataFrame:
     """Top-level payload fields outside ``known``, with the records having each."""
-    keys = F.json_object_keys(F.col(payload).cast("string"))
+    keys = json_keys(payload)
     fields = records.select(F.explode(F.array_distinct(keys)).alias("field"))
     return fields.where(~F.col("field").isin(*known)).groupBy("field").agg(
         F.count(F.lit(1)).alias("records")

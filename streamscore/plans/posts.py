@@ -20,7 +20,7 @@ from streamscore.operators.records import (
 from streamscore.operators.scoring import build_prompt as prompt_of
 from streamscore.operators.scoring import complete_prompts, score_posts as score
 from streamscore.operators.sketches import heavy_hitters
-from streamscore.session import run_dir, use_utc
+from streamscore.session import run_dir, use_utc, written_once
 from streamscore.sources import storage
 from streamscore.sources.logs import distinct_records, read_table
 
@@ -150,7 +150,7 @@ def score_posts(spark: SparkSession, root: str) -> DataFrame:
     posts = post_records(_post_log(spark, root), keep=("seq", "arrival_ts")).where(is_valid_post())
     clock = F.date_trunc("second", F.col("arrival_ts"))
     scored = score(posts, stand_in_factory, clock=clock)
-    return scored.select("seq", "id", "timestamp", "text", "sentiment", "processed_timestamp")
+    return written_once(scored.select("seq", "id", "timestamp", "text", "sentiment", "processed_timestamp"))
 
 
 def make_posts(

@@ -18,7 +18,7 @@ from streamscore.operators.backends import backend_from_conf, stand_in_factory
 from streamscore.operators.lateness import late_records
 from streamscore.operators.records import decode_posts, decode_scored, is_valid_post, post_records, scored_events
 from streamscore.operators.scoring import score_posts
-from streamscore.session import run_dir, use_utc
+from streamscore.session import run_dir, use_utc, written_once
 from streamscore.sources import storage
 from streamscore.sources.logs import table_path
 from streamscore.streaming import jobs
@@ -151,7 +151,7 @@ def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "dedup-posts")
     log = _log_stream(spark, root, "post_log")
     posts = decode_posts(log, keep=["seq", "arrival_ts"]).where(is_valid_post())
-    firsts = first_per_key(posts, "id", ["arrival_ts", "seq"], POSTS_SCHEMA)
+    firsts = first_per_key(posts, "id", ["arrival_ts", "seq"], POSTS_SCHEMA, f"{base}/least", BOUNDED)
     query = (
         firsts.writeStream.format("parquet")
         .option("checkpointLocation", f"{base}/checkpoint")
@@ -172,7 +172,7 @@ def stream_window_avg_dedup(spark: SparkSession, root: str) -> DataFrame:
     log = _log_stream(spark, root, "scored_log")
     decoded = decode_scored(log, keep=["seq"], fields=["id", "sentiment", "processed_timestamp"])
     timed = with_event_time(decoded)
-    firsts = first_per_key(timed, "id", ["proc_time", "seq"], EVENTS_SCHEMA)
+    firsts = first_per_key(timed, "id", ["proc_time", "seq"], EVENTS_SCHEMA, f"{base}/least", BOUNDED)
     first_query = (
         firsts.writeStream.format("parquet")
         .option("checkpointLocation", f"{base}/dedup-checkpoint")
@@ -234,12 +234,16 @@ def run_pipeline(
     Posts that cannot be scored go to a quarantine table beside the scoring.
     The scored stream is written once, by the scoring query; the archive and
     the aggregation read it back, so the model is never called twice for a
-    record.  Every query has its own checkpoint under ``base``.  With
-    ``bounded`` the queries run to the end of their input in two phases
-    (scoring, the post archive and the quarantine, then the scored archive
-    and the aggregation); otherwise they are all started and returned running.
+    record.  Copies of posts are removed once, before the jobs that read them.
+    Every query has its own checkpoint under ``base``.  With ``bounded`` the
+    queries run to the end of their input in three phases (removing copies;
+    scoring, the post archive and the quarantine; the scored archive and the
+    aggregation); otherwise they are all started and returned running.  Window
+    times are UTC in any session.
     """
+    use_utc(spark)
     folders = {
+        "posts": f"{base}/streams/posts",
         "scored": f"{base}/streams/scored",
         "archive_posts": f"{base}/archive/posts",
         "archive_scored": f"{base}/archive/scored",
@@ -256,17 +260,19 @@ def run_pipeline(
         else:
             started.extend(queries)
 
+    launch(jobs.start_distinct_log(posts, folders["posts"], f"{base}/checkpoints/posts", trigger=trigger))
+    posts = spark.readStream.schema(posts.schema).parquet(folders["posts"])
     launch(
         jobs.start_scoring(posts, folders["scored"], f"{base}/checkpoints/scoring", backend_factory,
-                           clock=clock, trigger=trigger, concurrency=concurrency, spread=spread),
+                           clock=clock, trigger=trigger, concurrency=concurrency, spread=spread, copies_possible=False),
         jobs.start_archive(posts, folders["archive_posts"], f"{base}/checkpoints/archive-posts",
-                           trigger=trigger),
+                           trigger=trigger, copies_possible=False),
         jobs.start_quarantine(posts, folders["quarantine"], f"{base}/checkpoints/quarantine",
-                              trigger=trigger),
+                              trigger=trigger, copies_possible=False),
     )
     launch(
         jobs.start_archive(stream_published(spark, folders["scored"]), folders["archive_scored"],
-                           f"{base}/checkpoints/archive-scored", trigger=trigger, dedup_within=None),
+                           f"{base}/checkpoints/archive-scored", trigger=trigger, copies_possible=False),
         jobs.start_window_average(stream_published(spark, folders["scored"]), folders["windows"],
                                   f"{base}/checkpoints/aggregation", seconds=seconds, trigger=trigger,
                                   copies_possible=False),
@@ -304,7 +310,7 @@ def live_end_to_end_stream(spark: SparkSession, root: str, interval: str = "1 se
     try:
         for query in out["queries"]:
             query.processAllAvailable()
-        for query in out["queries"][3:]:
+        for query in out["queries"][4:]:
             query.processAllAvailable()
     finally:
         for query in out["queries"]:
@@ -318,4 +324,4 @@ def score_posts_live_model(spark: SparkSession, root: str) -> DataFrame:
     backend, concurrency = backend_from_conf(spark)
     posts = post_records(spark.read.parquet(table_path(root, "post_log"))).where(is_valid_post())
     scored = score_posts(posts, backend, concurrency=concurrency, spread=spark.sparkContext.defaultParallelism)
-    return scored.select("seq", "id", "timestamp", "text", "sentiment", "processed_timestamp")
+    return written_once(scored.select("seq", "id", "timestamp", "text", "sentiment", "processed_timestamp"))

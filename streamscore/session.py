@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -49,3 +49,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(result: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the shared folder.
+
+    For results that must not be computed again on each use, such as paid
+    model calls.
+    """
+    folder = f"{run_dir(result.sparkSession, 'result')}/rows"
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)

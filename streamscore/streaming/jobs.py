@@ -5,7 +5,7 @@
 * :func:`start_window_average` turns a scored stream into windowed averages,
   written once per window after it closes, as JSON partitioned by date.
 * :func:`start_archive` copies a log's payloads unchanged, one per line.
-* :func:`start_first_per_key` passes on only the first record per key.
+* :func:`start_distinct_log` writes a log without its copies.
 * :func:`start_volume` counts arriving records per minute.
 
 Each job owns its checkpoint; a restart on the same checkpoint resumes after
@@ -34,13 +34,18 @@ def _start(writer, checkpoint: str, path: str, trigger: dict | None) -> Streamin
     return writer.start(path)
 
 
-def distinct_log_records(log: DataFrame, within: str = "1 hour") -> DataFrame:
+def distinct_log_records(log: DataFrame) -> DataFrame:
     """Drop copies of a record (same ``shard, seq``) in a stream.
 
-    Copies carry the same ``arrival_ts``, so the de-duplication state is kept
-    for ``within`` of arrival time and then dropped, which bounds it.
+    Shards may be read far apart in time, so no record is too old: the state
+    keeps the key of every record seen.
     """
-    return log.withWatermark("arrival_ts", within).dropDuplicatesWithinWatermark(["shard", "seq"])
+    return log.dropDuplicates(["shard", "seq"])
+
+
+def start_distinct_log(log: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write a log without its copies, for several jobs to read, so that only one keeps the state this takes."""
+    return _start(distinct_log_records(log).writeStream.format("parquet"), checkpoint, root, trigger)
 
 
 def start_scoring(
@@ -52,7 +57,7 @@ def start_scoring(
     trigger: dict | None = None,
     shards: int = DEFAULT_SHARDS,
     concurrency: int = 1,
-    dedup_within: str | None = "1 hour",
+    copies_possible: bool = True,
     spread: int | None = None,
 ) -> StreamingQuery:
     """Score a post stream and publish the scored records keyed by id.
@@ -62,7 +67,7 @@ def start_scoring(
     post fields and the two added fields are published.  ``spread`` deals
     each micro-batch over that many tasks before the model calls.
     """
-    records = distinct_log_records(posts, dedup_within) if dedup_within else posts
+    records = distinct_log_records(posts) if copies_possible else posts
     valid = decode_posts(records, keep=["arrival_ts"]).where(is_valid_post())
     scored = score_posts(valid, backend_factory, clock=clock, concurrency=concurrency, spread=spread)
     encoded = encode_records(scored.select(*SCORED_OUTPUT), key="id", shards=shards)
@@ -136,14 +141,14 @@ def start_quarantine(
     root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_within: str | None = "1 hour",
+    copies_possible: bool = True,
 ) -> StreamingQuery:
     """Set aside the posts that cannot be scored, with their reason, in a Parquet table.
 
     Runs beside the scoring query on the same stream, so a rejected record is
     kept (payload unchanged) instead of silently skipped.
     """
-    records = distinct_log_records(posts, dedup_within) if dedup_within else posts
+    records = distinct_log_records(posts) if copies_possible else posts
     decoded = decode_posts(records, keep=["seq", "shard", "arrival_ts", "data"])
     rejected = decoded.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
     out = rejected.select("seq", "shard", "arrival_ts", "reason", "data")
@@ -151,9 +156,9 @@ def start_quarantine(
 
 
 def start_archive(log: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,
-                  dedup_within: str | None = "1 hour") -> StreamingQuery:
+                  copies_possible: bool = True) -> StreamingQuery:
     """Copy each record's payload unchanged into text files, one record per line."""
-    records = distinct_log_records(log, dedup_within) if dedup_within else log
+    records = distinct_log_records(log) if copies_possible else log
     lines = records.select(F.col("data").cast("string").alias("value"))
     writer = lines.writeStream.format("text").option("lineSep", "\n")
     return _start(writer, checkpoint, root, trigger)

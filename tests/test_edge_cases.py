@@ -18,7 +18,7 @@ from streamscore.operators.sketches import heavy_hitters
 from streamscore.operators.windows import window_table
 from streamscore.schemas import SCORED_FIELDS
 from streamscore.session import run_dir
-from streamscore.streaming.dedup import first_per_key
+from streamscore.streaming.dedup import least_per_key
 from streamscore.streaming.jobs import run_to_end, start_window_average
 from streamscore.streaming.sources import stream_log
 from tests import oracle
@@ -150,13 +150,13 @@ def test_heavy_hitters_with_one_dominant_key(spark):
     assert all(not k.startswith(("mild", "cold")) for k in got)
 
 
-def test_first_per_key_keeps_the_least_row(spark):
+def test_least_per_key_keeps_the_least_row(spark):
     rows = [("p", 3, dt.datetime(2024, 1, 1, 0, 0, 5)), ("p", 1, dt.datetime(2024, 1, 1, 0, 0, 5)),
             ("p", 0, dt.datetime(2024, 1, 1, 0, 0, 6)), ("q", 9, dt.datetime(2024, 1, 1)),
             (None, 0, dt.datetime(2023, 1, 1))]
     rows += [("hot", 100 + i, dt.datetime(2024, 1, 2)) for i in range(2000)]
     df = spark.createDataFrame(rows, "id STRING, seq BIGINT, t TIMESTAMP").repartition(5)
-    got = {r["id"]: r["seq"] for r in first_per_key(df, "id", ["t", "seq"], df.schema).collect()}
+    got = {r["id"]: r["seq"] for r in least_per_key(df, "id", ["t", "seq"]).collect()}
     assert got == {"p": 1, "q": 9, "hot": 100}
 
 
@@ -322,7 +322,7 @@ def test_late_records_with_a_burst_minute(spark):
         event = arrival - dt.timedelta(seconds=rng.randint(0, 400))
         rows.append((i, "s", f"id{i}", event, arrival))
     df = spark.createDataFrame(rows, "seq BIGINT, shard STRING, id STRING, proc_time TIMESTAMP, arrival_ts TIMESTAMP")
-    got = {r["seq"]: r["watermark"] for r in late_records(df, chunks=5).collect()}
+    got = {r["seq"]: r["watermark"] for r in late_records(df).collect()}
     expected = {}
     top = None
     for seq, _, _, event, arrival in sorted(rows, key=lambda r: (r[4], r[0])):
