@@ -24,6 +24,7 @@ MAX_REPEATS = 2.0
 _BLOCK_BITS = 16
 _SPLITS = 16  # each pass over the shares narrows the exponent to a sixteenth
 _PASSES = 5
+_FEW_SOURCES = 100_000
 
 
 def token_count(text: str) -> Column:
@@ -127,6 +128,8 @@ def mix_sources(
     plan = budgets.join(last_places, "group", "left").select(
         F.col("group").alias("_group"), F.col("passes").alias("_passes"), F.col("last_place").alias("_last")
     )
+    if blocks.select("group").distinct().count() <= _FEW_SOURCES:
+        plan = F.broadcast(plan)  # a row per source
     times = F.col("_passes") + F.coalesce(place <= F.col("_last"), F.lit(False)).cast("long")
     used = docs.drop("repeats").withColumn("_group", group).join(plan, "_group").withColumn("repeats", times)
     return (
