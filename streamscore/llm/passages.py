@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 _NO_ID = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
@@ -187,7 +187,8 @@ def remove_repeats(
         asked = [np.frombuffer(x, np.uint32) for x in rows["anchors"].to_pylist()]
         anchors, counts = np.unique(np.concatenate(asked), return_counts=True)
         shared = anchors[counts > 1]
-        both = [np.intersect1d(x, shared) for x in asked]
+        after = np.append(shared, 0)
+        both = [x[after[np.searchsorted(shared, x)] == x] for x in asked] if len(shared) else [x[:0] for x in asked]
         return pa.table({"shard": rows["shard"], "block": rows["block"], "anchors": pa.array([x.tobytes() for x in both], pa.binary())})
 
     def send(key: tuple, rows: pa.Table, shared: pa.Table) -> pa.Table:
@@ -231,12 +232,18 @@ def remove_repeats(
                 if least.get(passage, _NO_ID) >= doc:
                     least[passage] = doc
         ordered = sorted(least, key=lambda p: (least[p], p))
-        known = dict(zip(ordered, index(ordered, [least[p] for p in ordered], window)))
+        firsts = index(ordered, [least[p] for p in ordered], window)
+        known = {passage: (int(f.min()), int(f.max()), f) for passage, f in zip(ordered, firsts)}
         for passages, ids, places, starts, ends in zip(*columns):
             for passage, doc, place in zip(passages, ids, places):
-                a, b = _runs(known[passage] < doc)
-                starts.extend((a + place).tolist())
-                ends.extend((b + (place + window - 1)).tolist())
+                low, high, first = known[passage]
+                if high < doc:
+                    starts.append(place)
+                    ends.append(place + len(first) + window - 1)
+                elif low < doc:
+                    a, b = _runs(first < doc)
+                    starts.extend((a + place).tolist())
+                    ends.extend((b + (place + window - 1)).tolist())
         return pa.table([rows["block"].combine_chunks(), columns[3], columns[4]], schema=_REMOVED)
 
     def remove(rows: pa.Table, removed: pa.Table) -> pa.Table:
