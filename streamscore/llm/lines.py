@@ -56,7 +56,8 @@ def remove_repeated_lines(
     named = docs.select(F.col(id).alias("id"), F.split(F.coalesce(F.col(text), F.lit("")), "\n").alias("lines"))
     lines = F.col("lines")
     with_content = F.transform(
-        _chunks(lines, mean_lines), lambda c: F.struct(c["first"], c["end"], _content(lines, c).alias("content"))
+        _chunks(lines, mean_lines),
+        lambda c: F.struct(c["first"], (c["end"] - c["first"]).alias("n"), _content(lines, c).alias("content")),
     )
     chunks = (
         named.where(F.col("id").isNotNull() & (F.size("lines") > 1))
@@ -64,7 +65,7 @@ def remove_repeated_lines(
         .select(
             F.xxhash64("chunk.content").alias("hash"),
             F.struct("id", "chunk.first").alias("place"),
-            F.col("chunk.end").alias("end"),
+            F.col("chunk.n").alias("n"),
             F.col("chunk.content").alias("content"),
         )
     )
@@ -75,15 +76,16 @@ def remove_repeated_lines(
         .select("hash", "original")
     )
     found = chunks.join(repeated, "hash")
-    originals = found.where(F.col("place") == F.col("original")).select(
-        "hash", F.col("content").alias("bytes"), (F.col("end") - F.col("place.first")).alias("n")
+    # none lies before the original; an equality would become a join key and cost the texts a second shuffle
+    originals = found.where(F.col("place") <= F.col("original")).select(
+        "hash", F.col("content").alias("bytes"), F.col("n").alias("as_many")
     )
     removed = (
         found.where(F.col("place") > F.col("original"))
         .join(originals, "hash")
-        .where((F.col("end") - F.col("place.first") == F.col("n")) & (F.col("content") == F.col("bytes")))
+        .where((F.col("n") == F.col("as_many")) & (F.col("content") == F.col("bytes")))
         .groupBy("place.id")
-        .agg(F.array_sort(F.collect_set(F.struct("place.first", "end"))).alias("removed"))
+        .agg(F.array_sort(F.collect_set(F.struct("place.first", (F.col("place.first") + F.col("n")).alias("end")))).alias("removed"))
     )
     gone = F.coalesce("removed", F.array().cast("array<struct<first: int, end: int>>"))
     left = F.zip_with(
