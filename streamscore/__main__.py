@@ -14,13 +14,13 @@ import argparse
 import inspect
 import sys
 
-from streamscore.plans import posts, replies, scored, stored, streams
+from streamscore.plans import posts, replies, scored, sends, stored, streams
 
 
 def jobs() -> dict:
     """Every job of the plans modules that takes ``(spark, tables folder)``."""
     found = {}
-    for module in (scored, posts, replies, stored, streams):
+    for module in (scored, posts, replies, sends, stored, streams):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -68,6 +68,52 @@ def most_negative_per_hour(events: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+# '#' and letters, digits or underscores, with none of these just before it.
+HASHTAG_PATTERN = r"(?<![\p{L}\p{Nd}_])#[\p{L}\p{Nd}_]+"
+
+
+def hashtag_average(events: DataFrame) -> DataFrame:
+    """Posts and average score per UTC day and hashtag, in lower case.
+
+    Each post counts once, with its latest score.  Its hashtags are taken out
+    of the text before the shuffle.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(HASHTAG_PATTERN), F.lit(0)), F.lower))
+    tagged = events.where(F.col("id").isNotNull()).withColumn("tags", tags)
+    latest = F.max_by(F.struct("proc_time", "sentiment", "tags"), F.struct("proc_time", "seq", "shard"))
+    posts = tagged.groupBy("id").agg(latest.alias("last")).select("last.*")
+    return (
+        posts.select(F.to_date("proc_time").alias("day"), F.explode("tags").alias("hashtag"), "sentiment")
+        .groupBy("day", "hashtag")
+        .agg(F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("avg_sentiment"))
+    )
+
+
+def swings(events: DataFrame, hours: int = 24, least: int = 12, deviations: float = 3.0) -> DataFrame:
+    """Each hour's average score beside that of the ``hours`` before it, and whether it departs sharply.
+
+    Hours with fewer than ``least`` hourly averages before them are left out,
+    and so are scores outside [-10, 10].  Each hourly average is handed to the
+    hours that follow, so no task needs the whole series.
+    """
+    hourly = (
+        events.where(F.col("sentiment").between(-10, 10))
+        .groupBy(_hour().alias("own"))
+        .agg(F.avg("sentiment").alias("mean"))
+    )
+    handed = hourly.select("own", "mean", F.explode(F.sequence(F.lit(0), F.lit(hours))).alias("after"))
+    hour = F.timestamp_seconds(F.unix_seconds("own") + F.col("after") * 3600)
+    earlier = F.when(F.col("after") > 0, F.col("mean"))
+    compared = handed.groupBy(hour.alias("hour")).agg(
+        F.max(F.when(F.col("after") == 0, F.col("mean"))).alias("avg_sentiment"),
+        F.avg(earlier).alias("baseline_avg"),
+        F.stddev_samp(earlier).alias("baseline_sd"),
+        F.count(earlier).alias("n"),
+    )
+    far = F.abs(F.col("avg_sentiment") - F.col("baseline_avg")) > deviations * F.col("baseline_sd")
+    return compared.where(F.col("avg_sentiment").isNotNull() & (F.col("n") >= least)).drop("n").withColumn("alert", far)
+
+
 def fallback_share(events: DataFrame, seconds: int = 60, fallback: float = 0.0) -> DataFrame:
     """Per window, how many scores equal the failure fallback, and their share."""
     scored = events.where(F.col("sentiment").isNotNull())

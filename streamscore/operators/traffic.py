@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamscore.functions import json_keys, parse_post_time
@@ -50,9 +50,9 @@ def top_keys(records: DataFrame, n: int = 10, key: str = "partition_key") -> Dat
 
 
 def shard_load(records: DataFrame) -> DataFrame:
-    """Records and payload bytes per shard and hour of arrival."""
+    """Records and payload bytes (the column ``bytes``) per shard and hour of arrival."""
     return records.groupBy("shard", _hour("arrival_ts").alias("hour")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("data")).alias("bytes")
+        F.count(F.lit(1)).alias("records"), F.sum("bytes").alias("bytes")
     )
 
 
@@ -70,13 +70,14 @@ def ingest_lag(decoded: DataFrame, late_after_s: float = 300.0) -> DataFrame:
     )
 
 
-def unknown_fields(records: DataFrame, known=("id", "timestamp", "text"), payload="data") -> DataFrame:
-    """Top-level payload fields outside ``known``, with the records having each."""
-    keys = json_keys(payload)
-    fields = records.select(F.explode(F.array_distinct(keys)).alias("field"))
-    return fields.where(~F.col("field").isin(*known)).groupBy("field").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+def unknown_keys(payload: str = "data", known=("id", "timestamp", "text")) -> Column:
+    """The payload's distinct top-level fields outside ``known``."""
+    return F.array_except(json_keys(payload), F.array(*map(F.lit, known)))
+
+
+def count_fields(records: DataFrame) -> DataFrame:
+    """For each field in the arrays ``fields``, the records having it."""
+    return records.select(F.explode("fields").alias("field")).groupBy("field").agg(F.count(F.lit(1)).alias("records"))
 
 
 def rejects_per_hour(rejected: DataFrame) -> DataFrame:

@@ -85,9 +85,16 @@ def window_stats(df: DataFrame, seconds: int = 60, time_col: str = "proc_time")
 def sliding_average(
     df: DataFrame, length: int = 300, slide: int = 60, time_col: str = "proc_time"
 ) -> DataFrame:
-    """Average over windows of ``length`` seconds starting every ``slide`` seconds."""
-    return df.groupBy(window_of(time_col, length, slide).alias("window")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.avg("sentiment").alias("avg_sentiment")
+    """Average over windows of ``length`` seconds starting every ``slide`` seconds.
+
+    ``length`` is a multiple of ``slide``.  Records are summed per slide first,
+    and only those sums are copied into the windows that cover them.
+    """
+    steps = df.groupBy(window_of(time_col, slide).start.alias("step")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("sentiment").alias("scored"), F.sum("sentiment").alias("total")
+    )
+    return steps.groupBy(window_of("step", length, slide).alias("window")).agg(
+        F.sum("n").alias("n_records"), F.try_divide(F.sum("total"), F.sum("scored")).alias("avg_sentiment")
     ).select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamscore.operators import traffic
 from streamscore.operators.backends import stand_in_factory
 from streamscore.operators.records import (
+    decode_payloads,
     decode_posts,
     decode_scored,
     is_valid_post,
@@ -42,10 +43,14 @@ def valid_posts(spark: SparkSession, root: str) -> DataFrame:
     return post_records(_post_log(spark, root)).where(is_valid_post())
 
 
-def _with_reasons(spark: SparkSession, root: str) -> DataFrame:
-    records = distinct_records(_post_log(spark, root).select("shard", "seq", "arrival_ts", "data"))
-    decoded = decode_posts(records, keep=["seq", "shard", "arrival_ts", "data"])
-    return decoded.withColumn("reason", rejection_reason())
+def _rejected(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Records that cannot be scored, with their reason and the log's ``columns``.
+
+    Copies are removed last, so that only rejected rows are shuffled.
+    """
+    decoded = decode_posts(_post_log(spark, root), keep=["seq", "shard", "arrival_ts", "data"])
+    rejected = decoded.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return distinct_records(rejected.select("seq", "shard", "arrival_ts", "reason", *columns))
 
 
 def quarantine_bad_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -54,22 +59,18 @@ def quarantine_bad_posts(spark: SparkSession, root: str) -> DataFrame:
     They are written to a quarantine table (the streaming pipeline keeps one
     beside its scoring query) and read back from it.
     """
-    bad = _with_reasons(spark, root).where(F.col("reason").isNotNull())
-    table = f"{run_dir(spark, 'quarantine')}/quarantine"
-    bad.select("seq", "shard", "arrival_ts", "reason", "data").write.parquet(table)
-    return spark.read.parquet(table)
+    return written_once(_rejected(spark, root, "data"))
 
 
 def bad_payload_report(spark: SparkSession, root: str) -> DataFrame:
     """Rejected post records per hour of arrival and reason."""
-    bad = _with_reasons(spark, root).where(F.col("reason").isNotNull())
-    return traffic.rejects_per_hour(bad)
+    return traffic.rejects_per_hour(_rejected(spark, root))
 
 
 def schema_drift_fields(spark: SparkSession, root: str) -> DataFrame:
     """Top-level payload fields on the post stream beyond id, timestamp and text, with their record counts."""
-    records = distinct_records(_post_log(spark, root).select("shard", "seq", "data"))
-    return traffic.unknown_fields(records)
+    named = _post_log(spark, root).select("shard", "seq", traffic.unknown_keys().alias("fields"))
+    return traffic.count_fields(distinct_records(named.where(F.size("fields") > 0)))
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -92,22 +93,20 @@ def approx_hot_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def shard_load_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Records and payload bytes per shard and hour of arrival."""
-    records = distinct_records(_post_log(spark, root).select("shard", "seq", "arrival_ts", "data"))
-    return traffic.shard_load(records)
+    sized = _post_log(spark, root).select("shard", "seq", "arrival_ts", F.octet_length("data").alias("bytes"))
+    return traffic.shard_load(distinct_records(sized))
 
 
 def ingest_lag_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of arrival, how long posts took to reach the stream after being written."""
-    records = post_records(_post_log(spark, root), keep=("arrival_ts",))
-    return traffic.ingest_lag(records)
+    timed = decode_payloads(_post_log(spark, root), {"timestamp": "string"}, keep=("shard", "seq", "arrival_ts"))
+    return traffic.ingest_lag(distinct_records(timed))
 
 
 def scoring_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Valid posts that never received a score: what the live scorer lost."""
-    posts = post_records(_post_log(spark, root), keep=("seq", "shard", "arrival_ts")).where(
-        is_valid_post()
-    )
-    per_id = posts.groupBy("id").agg(
+    valid = decode_posts(_post_log(spark, root), keep=("seq", "shard", "arrival_ts")).where(is_valid_post())
+    per_id = distinct_records(valid.select("seq", "shard", "arrival_ts", "id")).groupBy("id").agg(
         F.min("arrival_ts").alias("first_arrival"), F.count(F.lit(1)).alias("deliveries")
     )
     scored_ids = (
@@ -120,15 +119,11 @@ def scoring_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scored records whose post id never appeared on the post stream."""
-    post_ids = (
-        decode_posts(_post_log(spark, root), keep=[]).select("id").where(F.col("id").isNotNull()).distinct()
-    )
+    post_ids = decode_payloads(_post_log(spark, root), {"id": "string"}, keep=[]).dropna().distinct()
     scored = decode_scored(
         read_table(spark, root, "scored_log"), keep=["shard", "seq"], fields=["id", "processed_timestamp"]
     ).where(F.col("id").isNotNull())
-    scored_ids = scored.select("id").distinct()
-    orphan_ids = scored_ids.join(post_ids, "id", "left_anti")
-    orphans = distinct_records(scored.join(orphan_ids, "id", "left_semi"))
+    orphans = distinct_records(scored.join(post_ids, "id", "left_anti"))
     return orphans.select("seq", "id", "processed_timestamp")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamscore.functions import parse_score as score_of
 from streamscore.operators import replies as ops
+from streamscore.operators import trials
 from streamscore.operators.records import decode_scored, is_valid_post, post_records
 from streamscore.session import run_dir, use_utc
 from streamscore.sources import storage
@@ -56,6 +57,18 @@ def score_from_recorded_replies(spark: SparkSession, root: str) -> DataFrame:
     return decode_scored(storage.read_published(spark, folder), keep=[])
 
 
+def score_drift_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, how the scores that two models gave to the same posts differ."""
+    use_utc(spark)
+    return trials.score_drift(trials.latest_scores(read_table(spark, root, "trial_replies")))
+
+
+def calibrate_replies(spark: SparkSession, root: str, target: str = "scorer-large-1") -> DataFrame:
+    """Logged scores on the scale of the model ``target``, so that a change of model doesn't shift the series."""
+    fits = trials.fit_to_model(trials.latest_scores(read_table(spark, root, "trial_replies")), target)
+    return trials.calibrate(_replies(spark, root), fits, target)
+
+
 def score_by_model_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per model and hour of request: replies, readable replies, mean score, fallback share."""
     return ops.scores_by_model(_replies(spark, root))

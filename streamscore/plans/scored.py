@@ -59,6 +59,16 @@ def top_negative_posts_hourly(spark: SparkSession, root: str) -> DataFrame:
     return reports.most_negative_per_hour(events, 3)
 
 
+def hashtag_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and average score per hashtag and day, to see which topics move the mood."""
+    return reports.hashtag_average(scored_events(_scored_log(spark, root), ("id", "text", "sentiment"), keep=("seq", "shard")))
+
+
+def sentiment_swing_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Hours whose average score departs sharply from that of the day before them."""
+    return reports.swings(scored_events(_scored_log(spark, root)))
+
+
 def fallback_share_by_window(spark: SparkSession, root: str) -> DataFrame:
     """Per minute, the share of scores equal to the 0.0 failure fallback."""
     return reports.fallback_share(scored_events(_scored_log(spark, root)), 60)
