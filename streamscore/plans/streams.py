@@ -238,8 +238,9 @@ def run_pipeline(
     Every query has its own checkpoint under ``base``.  With ``bounded`` the
     queries run to the end of their input in three phases (removing copies;
     scoring, the post archive and the quarantine; the scored archive and the
-    aggregation); otherwise they are all started and returned running.  Window
-    times are UTC in any session.
+    aggregation); otherwise they are all started and returned running, and the
+    tables show what they have written so far.  Window times are UTC in any
+    session.
     """
     use_utc(spark)
     folders = {
@@ -277,12 +278,31 @@ def run_pipeline(
                                   f"{base}/checkpoints/aggregation", seconds=seconds, trigger=trigger,
                                   copies_possible=False),
     )
-    if bounded:
-        storage.register_posts_tables(spark, f"{base}/archive", "text", database)
-        storage.register_windows_table(spark, folders["windows"], database)
+    storage.register_posts_tables(spark, f"{base}/archive", "text", database)
+    register = storage.register_windows_table if bounded else storage.register_live_windows
+    register(spark, folders["windows"], database)
     return {"folders": folders, "queries": started}
 
 
+def catch_up(queries: list) -> None:
+    """Wait until a running pipeline has dealt with all the input there is.
+
+    The queries come in the order in which they feed each other.
+    """
+    for query in queries:
+        query.processAllAvailable()
+
+
+def table_sizes(spark: SparkSession, database: str = storage.DEFAULT_DATABASE) -> DataFrame:
+    """Rows and average score of the raw, scored and window tables at this moment, as ``table_name, row_count, avg_score``."""
+    averages = {"raw_posts": "CAST(NULL AS DOUBLE)", "scored_posts": "avg(sentiment)", "windows": "avg(avg_sentiment)"}
+    counts = [
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, {average} AS avg_score FROM `{database}`.`{name}`"
+        for name, average in averages.items()
+    ]
+    return written_once(spark.sql(" UNION ALL ".join(counts)))
+
+
 def sentiment_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """The whole pipeline on the post log, scoring time = arrival to the second."""
     base = run_dir(spark, "pipeline")
@@ -308,10 +328,7 @@ def live_end_to_end_stream(spark: SparkSession, root: str, interval: str = "1 se
     out = run_pipeline(spark, posts, base, backend, trigger={"processingTime": interval},
                        concurrency=concurrency, bounded=False, spread=spark.sparkContext.defaultParallelism)
     try:
-        for query in out["queries"]:
-            query.processAllAvailable()
-        for query in out["queries"][4:]:
-            query.processAllAvailable()
+        catch_up(out["queries"])
     finally:
         for query in out["queries"]:
             query.stop()

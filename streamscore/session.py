@@ -11,7 +11,6 @@ machine's local disk would not survive the loss of that machine.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,26 +28,37 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job output.
 
     Reads ``spark.checkpoint.dir`` (or the folder given to
-    ``SparkContext.setCheckpointDir``).  Only a local-mode session without the
-    setting gets a fresh folder of its own, which is then also registered as
-    the checkpoint folder.  A cluster session without it is an error.
+    ``SparkContext.setCheckpointDir``).  A session without either works in its
+    warehouse, ``spark.sql.warehouse.dir``, which is shared like the tables in
+    it, and checkpoints there too.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder that every executor can reach"
-        )
-    folder = tempfile.mkdtemp(prefix="streamscore-")
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_streamscore")
     return sc.getCheckpointDir().rstrip("/")
 
 
+_runs: list[str] = []
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one job run."""
-    return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    _runs.append(f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}")
+    return _runs[-1]
+
+
+def remove_runs(spark: SparkSession) -> None:
+    """Delete the folders that :func:`run_dir` has named in this process.
+
+    For callers that are done with all results: those read from these folders
+    can't be used afterwards.
+    """
+    sc = spark.sparkContext
+    while _runs:
+        folder = sc._jvm.org.apache.hadoop.fs.Path(_runs.pop())
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def written_once(result: DataFrame) -> DataFrame:

@@ -166,6 +166,27 @@ def register_windows_table(
     )
 
 
+def register_live_windows(
+    spark: SparkSession,
+    root: str,
+    database: str = DEFAULT_DATABASE,
+    location: str | None = None,
+) -> None:
+    """View ``windows`` over a folder that a running stream writes to, also while it is still empty.
+
+    Each query lists the folder anew and so sees the windows written last.
+    The price is that a filter on ``date`` reads all of them;
+    :func:`register_windows_table` skips folders, once the stream has ended.
+    """
+    _database(spark, database, location)
+    parsed = f"SELECT from_json(value, 'avg_sentiment DOUBLE, window_start STRING, window_end STRING') AS w FROM text.`{root}`"
+    spark.sql(
+        f"CREATE OR REPLACE VIEW `{database}`.`windows` AS SELECT "
+        f"{parse_time_sql('w.window_start')} AS window_start, {parse_time_sql('w.window_end')} AS window_end, "
+        f"w.avg_sentiment, CAST(left(w.window_start, 10) AS DATE) AS date FROM ({parsed})"
+    )
+
+
 def refresh_windows_table(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
     """Pick up date folders written since the table was registered.
 

@@ -1,6 +1,7 @@
 import pytest
 
-from streamscore.session import run_dir, shared_dir
+from streamscore import session
+from streamscore.session import remove_runs, run_dir, shared_dir, written_once
 
 
 class _Conf:
@@ -23,10 +24,14 @@ class _Context:
     def getCheckpointDir(self):
         return self._checkpoint
 
+    def setCheckpointDir(self, folder):
+        self._checkpoint = folder
+
 
 class _Session:
-    def __init__(self, context):
+    def __init__(self, context, conf=None):
         self.sparkContext = context
+        self.conf = conf
 
 
 def test_uses_the_configured_shared_folder(spark):
@@ -36,12 +41,23 @@ def test_uses_the_configured_shared_folder(spark):
     assert first != second and first.startswith(configured.rstrip("/"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    session = _Session(_Context("yarn", {}))
-    with pytest.raises(RuntimeError):
-        shared_dir(session)
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_without_a_setting_the_warehouse_is_used(master):
+    found = _Session(_Context(master, {}), {"spark.sql.warehouse.dir": "s3a://bucket/tables/"})
+    assert shared_dir(found) == "s3a://bucket/tables/_streamscore"
+
+
+def test_finished_runs_can_be_removed(spark, monkeypatch):
+    monkeypatch.setattr(session, "_runs", [])  # other tests still use theirs
+    kept = f"{shared_dir(spark)}/runs/kept"
+    result = written_once(spark.range(3))
+    result.write.mode("overwrite").parquet(kept)
+    remove_runs(spark)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(result.inputFiles()[0])
+    assert spark.read.parquet(kept).count() == 3
 
 
 def test_a_cluster_setting_is_read_not_replaced():
-    session = _Session(_Context("k8s://example", {"spark.checkpoint.dir": "s3a://bucket/cp/"}))
-    assert shared_dir(session) == "s3a://bucket/cp"
+    found = _Session(_Context("k8s://example", {"spark.checkpoint.dir": "s3a://bucket/cp/"}))
+    assert shared_dir(found) == "s3a://bucket/cp"
