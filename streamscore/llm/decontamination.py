@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscore.llm.rows import row_key, without_rows
 from streamscore.sources.logs import read_table
 
 WINDOW = 10
@@ -163,8 +164,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark passage, with their columns unchanged."""
-    found = find_benchmark(docs, benchmark, id=id)
-    leaking = found.where(F.size("hits") > 0).select(id)
-    return docs.join(leaking, id, "left_anti").select(*docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that hold no benchmark passage, with their columns unchanged.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    found = find_benchmark(docs.select(row_key(id, text).alias("row"), F.col(text).alias("text")), benchmark, id="row")
+    return without_rows(docs, found.where(F.size("hits") > 0), id, text)

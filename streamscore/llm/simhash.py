@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.llm.components import connected_components
+from streamscore.llm.rows import row_key, without_rows
 from streamscore.sources.logs import read_table
 
 SHINGLE_WORDS = 4
@@ -185,7 +186,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def without_near_copies(docs: DataFrame, id: str = "doc_id") -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with its columns unchanged."""
-    copies = near_copy_groups(docs, id=id).where(F.col(id) != F.col("component_id")).select(id)
-    return docs.join(copies, id, "left_anti").select(*docs.columns)
+def without_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id, with its columns unchanged.
+
+    Rows that share an id are told apart by their texts; of rows that share
+    both, one stays.  A null id counts as the smallest.
+    """
+    groups = near_copy_groups(docs.select(row_key(id, text).alias("row"), F.col(text).alias("text")), id="row")
+    stays = F.first(F.col("row") == F.col("component_id"))
+    rows = groups.groupBy("row").agg(stays.alias("stays"), (F.count("*") > 1).alias("repeated"))
+    marked = rows.where(~F.col("stays") | F.col("repeated")).checkpoint()
+    repeated = marked.where("stays").select(F.col("row").alias("_row"))
+    once = docs.withColumn("_row", row_key(id, text)).join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return without_rows(docs, marked, id, text).union(once.select(*docs.columns))

@@ -65,6 +65,13 @@ def test_several_automata_find_the_same(spark, documents):
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
 
 
+def test_rows_are_judged_by_their_own_text(spark, documents):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    docs = documents([(1, "in Paris"), (1, "in Rome"), (None, "Paris"), (None, "Rome"), (2, None), (2, None)])
+    kept = sorted((r.doc_id or 0, r.text or "") for r in without_benchmark(docs, items).collect())
+    assert kept == [(0, "Rome"), (1, "in Rome"), (2, ""), (2, "")]
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark(documents([]), none).count() == 0

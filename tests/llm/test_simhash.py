@@ -74,5 +74,12 @@ def test_odd_texts(documents):
     assert simhash("One  TWO\nthree") == _fingerprint("one two three") != simhash("one two ÉTÉ")
     text = " ".join(f"w{i}" for i in range(60_000))
     docs = documents([(3, text), (1, text + " end"), (2, None), (4, ""), (5, "a b c d e"), (5, "a b c d e")])
-    assert sorted(r.doc_id for r in without_near_copies(docs).collect()) == [1, 2, 5, 5]
+    assert sorted(r.doc_id for r in without_near_copies(docs).collect()) == [1, 2, 5]
     assert without_near_copies(documents([])).count() == 0
+
+
+def test_missing_and_repeated_ids(documents):
+    first, other = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(50))
+    docs = documents([(1, first), (5, first), (5, other), (5, other), (None, "c d e f g"), (None, "h i j k l"), (9, "h i j k l")])
+    kept = sorted((r.doc_id or 0, r.text) for r in without_near_copies(docs).collect())
+    assert kept == [(0, "c d e f g"), (0, "h i j k l"), (1, first), (5, other)]
