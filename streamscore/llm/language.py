@@ -162,5 +162,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text") -> DataFrame:
-    """The documents whose language could be told, with their columns unchanged."""
+    """The documents whose language could be told, with their columns unchanged.
+
+    Without profiles no language can be told from another, so only documents
+    without a letter are dropped.
+    """
+    if not profiles:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     return docs.where(language_of(text, profiles)["lang"] != UNDETERMINED)

@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from streamscore.llm.language import document_languages, keep_identified, language_of, learn_profiles
 
 WORDS = {
@@ -42,6 +43,14 @@ def test_nothing_to_learn_from(documents):
     assert row.f.lang == "und"
 
 
+def test_a_corpus_without_labels_keeps_its_documents(spark, documents):
+    rows = [(1, "the water"), (2, "ДА"), (None, "x"), (3, None), (4, ""), (5, "12 + ½ = ?")]
+    docs = documents([(i, t, None, "web", 1) for i, t in rows])
+    kept = identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.text for r in kept.collect()} == {"the water", "ДА", "x"}
+
+
 def test_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, sf001).join(docs, "doc_id").where("held_out")
