@@ -1,15 +1,15 @@
 """Removing repeated blocks of lines.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of the
-last two lines says so.  The cuts depend on nothing but those lines, so the same
-passage is cut the same way wherever it stands, whatever was inserted before it.
-Chunks of several lines that occur more than once in the corpus are kept where
-they first occur and removed elsewhere, after comparing their bytes.
-
-Everything is built from Spark's own functions.  Hashes alone tell which chunks
-repeat, and only those chunks' texts are then shuffled.  Counts are summed
-before their shuffle and joins can be split, so a chunk that a third of all
-documents share doesn't hold up one task.
+A block is repeated if it has two or more lines with text and stands in the
+corpus before.  Every line with text forms a chunk with the next such line and
+the blank lines between them.  Chunks overlap, so each repeated block, wherever
+it starts and whatever surrounds it, is the union of repeated chunks.  Chunks
+are kept where they first occur and removed elsewhere.
+
+Everything is built from Spark's own functions.  Chunks are compared by half of
+their SHA-256, so no text is shuffled for it.  First occurrences are found
+before the shuffle as far as possible and joins can be split, so a chunk that a
+third of all documents share doesn't hold up one task.
 """
 
 from __future__ import annotations
@@ -17,57 +17,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscore.llm.rows import row_key
 from streamscore.sources.logs import read_table
 
-MEAN_LINES = 4
-
 
-def _chunks(lines: Column, mean_lines: int) -> Column:
-    """Chunks of at least two lines, as ``array<struct<first, end>>`` of line numbers."""
-    hashes, last = F.transform(lines, lambda line: F.xxhash64(line)), F.size(lines) - 1
-    pairs = F.zip_with(F.slice(hashes, 1, last), F.slice(hashes, 2, last), lambda a, b: F.xxhash64(a, b))
-    ends = F.filter(
-        F.transform(pairs, lambda h, i: F.when(F.pmod(h, F.lit(mean_lines)) == 0, i + 2)), lambda i: i.isNotNull()
+def _chunks(lines: Column) -> Column:
+    """Neighbouring lines with text, as ``array<struct<first, end, hash>>`` with line numbers."""
+    full = F.filter(F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull())
+    return F.zip_with(
+        F.slice(full, 1, F.greatest(F.size(full) - 1, F.lit(0))),
+        F.slice(full, 2, F.size(full)),
+        lambda first, last: F.struct(first.alias("first"), (last + 1).alias("end"), _digest(lines, first, last).alias("hash")),
     )
-    ends = F.array_distinct(F.concat(ends, F.array(last + 1)))
-    chunks = F.zip_with(
-        F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1)),
-        ends,
-        lambda first, end: F.struct(first.alias("first"), end.alias("end")),
-    )
-    return F.filter(chunks, lambda c: c["end"] - c["first"] > 1)
 
 
-def _content(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["first"] + 1, chunk["end"] - chunk["first"]), "\n")
+def _digest(lines: Column, first: Column, last: Column) -> Column:
+    content = F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
-def remove_repeated_lines(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", mean_lines: int = MEAN_LINES
-) -> DataFrame:
-    """Each document without the chunks of lines that occur earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each document without the blocks of lines that occur earlier in the corpus.
 
     Returns ``id, n_lines, n_removed`` and ``text``, the remaining lines.
-    Chunks have ``mean_lines`` lines on average, and two at least; the first
-    occurrence in the order of ids and lines stays.  A null text is an empty
-    one.  Rows that share an id lose the same lines; rows without an id lose
-    none.
+    Blocks have two lines with text at least; the first occurrence in the order
+    of ids and lines stays.  A null text is an empty one.  Equal rows lose the
+    same lines; rows without an id lose none.
     """
-    named = docs.select(F.col(id).alias("id"), F.split(F.coalesce(F.col(text), F.lit("")), "\n").alias("lines"))
-    lines = F.col("lines")
-    with_content = F.transform(
-        _chunks(lines, mean_lines),
-        lambda c: F.struct(c["first"], (c["end"] - c["first"]).alias("n"), _content(lines, c).alias("content")),
+    named = docs.select(
+        F.col(id).alias("id"), row_key(id, text).alias("row"), F.split(F.coalesce(F.col(text), F.lit("")), "\n").alias("lines")
     )
     chunks = (
         named.where(F.col("id").isNotNull() & (F.size("lines") > 1))
-        .select("id", F.explode(with_content).alias("chunk"))
-        .select(
-            F.xxhash64("chunk.content").alias("hash"),
-            F.struct("id", "chunk.first").alias("place"),
-            F.col("chunk.n").alias("n"),
-            F.col("chunk.content").alias("content"),
-        )
+        .select("row", F.explode(_chunks(F.col("lines"))).alias("chunk"))
+        .select("chunk.hash", F.struct("row", "chunk.first").alias("place"), "chunk.end")
     )
     repeated = (
         chunks.groupBy("hash")
@@ -75,33 +58,22 @@ def remove_repeated_lines(
         .where(F.col("original") < F.col("last"))
         .select("hash", "original")
     )
-    found = chunks.join(repeated, "hash")
-    # none lies before the original; an equality would become a join key and cost the texts a second shuffle
-    originals = found.where(F.col("place") <= F.col("original")).select(
-        "hash", F.col("content").alias("bytes"), F.col("n").alias("as_many")
-    )
     removed = (
-        found.where(F.col("place") > F.col("original"))
-        .join(originals, "hash")
-        .where((F.col("n") == F.col("as_many")) & (F.col("content") == F.col("bytes")))
-        .groupBy("place.id")
-        .agg(F.array_sort(F.collect_set(F.struct("place.first", (F.col("place.first") + F.col("n")).alias("end")))).alias("removed"))
-    )
-    gone = F.coalesce("removed", F.array().cast("array<struct<first: int, end: int>>"))
-    left = F.zip_with(
-        F.concat(F.array(F.lit(0)), F.col("gone.end")),
-        F.concat(F.col("gone.first"), F.array(F.size(lines))),
-        lambda start, end: F.slice(lines, start + 1, end - start),
+        chunks.join(repeated, "hash")
+        .where(F.col("place") > F.col("original"))
+        .groupBy("place.row")
+        .agg(F.flatten(F.collect_set(F.sequence("place.first", F.col("end") - 1))).alias("removed"))
     )
-    n_removed = F.aggregate("gone", F.lit(0), lambda n, c: n + c["end"] - c["first"])
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    left = F.when(F.col("removed").isNull(), numbers).otherwise(F.array_except(numbers, "removed"))
     return (
-        named.join(removed, "id", "left")
-        .withColumn("gone", gone)
+        named.join(removed, "row", "left")
+        .withColumn("left", left)
         .select(
             F.col("id").alias(id),
             F.size("lines").alias("n_lines"),
-            n_removed.alias("n_removed"),
-            F.array_join(F.flatten(left), "\n").alias("text"),
+            (F.size("lines") - F.size("left")).alias("n_removed"),
+            F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n").alias("text"),
         )
     )
 

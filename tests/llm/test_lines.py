@@ -48,6 +48,26 @@ def test_a_passage_is_found_wherever_it_stands(documents):
     assert all(rows[i].n_removed >= 25 for i in range(1, 30))
 
 
+def test_short_passages_are_removed_whole(documents):
+    rng = random.Random(7)
+    for n in (2, 3, 5, 8):
+        passage = [f"shared line {i}" for i in range(n)]
+        passage.insert(1, "")  # a blank line belongs to the passage around it
+        texts = {}
+        for doc_id in range(12):
+            own = [f"{doc_id}-{i}-{rng.random()}" for i in range(6)]
+            at = rng.randint(0, len(own))
+            texts[doc_id] = "\n".join(own[:at] + passage + own[at:])
+        rows = {r.doc_id: r for r in remove_repeated_lines(documents(list(texts.items()))).collect()}
+        _check(texts, rows)
+        assert [rows[i].n_removed for i in range(12)] == [0] + [n + 1] * 11
+
+
+def test_texts_with_one_id_keep_their_own_lines(documents):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nx"), (2, "own\nlines\na\nb")]
+    assert {r.text for r in remove_repeated_lines(documents(rows)).collect()} == {"a\nb\nc", "x", "own\nlines"}
+
+
 def test_odd_rows(documents):
     text = "\n".join(f"line {i}" for i in range(50))
     rows = [(1, None), (2, ""), (3, text), (3, text), (4, text), (5, f"{text}\n" * 300), (None, text), (6, "one line"), (7, "one line")]
