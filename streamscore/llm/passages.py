@@ -15,14 +15,21 @@ windows are brought together in small shards:
    each block.  There a full-text index of the shard finds equal windows, token
    by token, and tells each block what to remove.
 
+A phrase just shorter than a window can stand in very many documents, each time
+in other surroundings.  All these passages have one anchor and would fill one
+shard.  Windows under such crowded anchors are dealt out one by one instead, by
+a digest of all their tokens: equal windows still meet, and no shard grows.
+
 Documents are dealt into blocks by a hash of their id.  Spark shuffles the
 texts once for that and reuses the result in all three steps.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +37,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
+CROWD = 10_000  # passages under one anchor that a full-text index may get
+_DIGEST = 16  # bytes; so many that different windows don't share one
 _NO_ID = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
@@ -155,9 +164,10 @@ def remove_repeats(
         F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.pmod(F.xxhash64(id), F.lit(blocks)).alias("block")
     )
     by_block = named.groupBy("block")
+    crowd = CROWD
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
-        """The block's anchors by shard, doubled where two of its own documents have them."""
+        """The block's anchors by shard, with their passages and whether two of its own documents have them."""
         block = _Block(rows)
         found = Passages.of(tokenise(block.texts), window, group)
         order = np.lexsort((block.ids[found.texts], found.anchors))
@@ -165,17 +175,18 @@ def remove_repeats(
         first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1]))) if len(anchors) else order
         last = np.append(first[1:], len(anchors)) - 1 if len(anchors) else order
         several = ids[first] != ids[last]
-        anchors = np.concatenate((anchors[first], anchors[first[several]]))
-        return _by_shard(key[0].as_py(), anchors)
+        sizes = np.minimum(last - first + 1, (1 << 15) - 1) << 1 | several
+        return _by_shard(key[0].as_py(), anchors[first], sizes.astype(np.uint16))
 
-    def _by_shard(block: int, anchors: np.ndarray) -> pa.Table:
+    def _by_shard(block: int, anchors: np.ndarray, sizes: np.ndarray) -> pa.Table:
         shards = (anchors % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(shards, kind="stable")
         present, starts = np.unique(shards[order], return_index=True)
-        parts = np.split(anchors[order], starts[1:]) if len(present) else []
+        parts, their_sizes = ([np.split(x[order], starts[1:]) for x in (anchors, sizes)]) if len(present) else ([], [])
         return pa.table(
             {"shard": pa.array(present, pa.int64()), "block": pa.array([block] * len(present), pa.int64()),
-             "anchors": pa.array([_packed(p) for p in parts], pa.binary())}
+             "anchors": pa.array([_packed(p) for p in parts], pa.binary()),
+             "sizes": pa.array([n.tobytes() for n in their_sizes], pa.binary())}
         )
 
     def _packed(anchors: np.ndarray) -> bytes:
@@ -183,13 +194,16 @@ def remove_repeats(
         return (anchors >> np.uint64(32)).astype(np.uint32).tobytes()
 
     def answer(rows: pa.Table) -> pa.Table:
-        """For each block, those of its anchors that other documents have too."""
+        """For each block, those of its anchors that other documents have too, and the crowded ones among them."""
         asked = [np.frombuffer(x, np.uint32) for x in rows["anchors"].to_pylist()]
-        anchors, counts = np.unique(np.concatenate(asked), return_counts=True)
-        shared = anchors[counts > 1]
-        after = np.append(shared, 0)
-        both = [x[after[np.searchsorted(shared, x)] == x] for x in asked] if len(shared) else [x[:0] for x in asked]
-        return pa.table({"shard": rows["shard"], "block": rows["block"], "anchors": pa.array([x.tobytes() for x in both], pa.binary())})
+        sizes = np.concatenate([np.frombuffer(x, np.uint16) for x in rows["sizes"].to_pylist()]).astype(np.int64)
+        anchors, which = np.unique(np.concatenate(asked), return_inverse=True)
+        documents, passages = np.bincount(which, 1 + (sizes & 1)), np.bincount(which, sizes >> 1)
+        ends = np.cumsum([len(x) for x in asked])[:-1]
+        shared = np.split(documents[which] > 1, ends)
+        crowded = np.split((documents[which] > 1) & (passages[which] > crowd), ends)
+        packed = [pa.array([x[f].tobytes() for x, f in zip(asked, flags)], pa.binary()) for flags in (shared, crowded)]
+        return pa.table({"shard": rows["shard"], "block": rows["block"], "anchors": packed[0], "crowded": packed[1]})
 
     def send(key: tuple, rows: pa.Table, shared: pa.Table) -> pa.Table:
         """Passages under shared anchors by shard; among equal ones of a block, those of the smallest id."""
@@ -197,30 +211,49 @@ def remove_repeats(
         tokens = tokenise(block.texts)
         found = Passages.of(tokens, window, group)
         shards = (found.anchors % np.uint64(blocks)).astype(np.uint64)
-        wanted = [
-            np.frombuffer(a, np.uint32).astype(np.uint64) | np.uint64(s) << np.uint64(32)
-            for s, a in zip(shared["shard"].to_pylist(), shared["anchors"].to_pylist())
-        ]
+        wanted, many = (
+            np.concatenate([np.empty(0, np.uint64)] + [
+                np.frombuffer(a, np.uint32).astype(np.uint64) | np.uint64(s) << np.uint64(32)
+                for s, a in zip(shared["shard"].to_pylist(), shared[column].to_pylist())
+            ])
+            for column in ("anchors", "crowded")
+        )
         asked = found.anchors >> np.uint64(32) | shards << np.uint64(32)
-        keep = np.flatnonzero(np.isin(asked, np.concatenate(wanted))) if wanted else np.empty(0, np.int64)
+        keep = np.flatnonzero(np.isin(asked, wanted))
+        crowded = np.isin(asked[keep], many).tolist()
         owner: dict[bytes, int] = {}
-        sent: dict[int, tuple[list, list, list]] = {}
+        window_owner: dict[bytes, int] = {}
+        sent: dict[int, tuple[list, ...]] = defaultdict(lambda: ([], [], [], [], [], []))
         settled: tuple[list, list] = ([], [])
         starts, ends = tokens.starts[found.first[keep]].tolist(), tokens.ends[found.end[keep] - 1].tolist()
         ids, first, end = block.ids[found.texts[keep]].tolist(), found.first[keep].tolist(), found.end[keep].tolist()
-        for a, b, doc, from_, to, shard in zip(starts, ends, ids, first, end, shards[keep].tolist()):
+        for a, b, doc, from_, to, shard, alone in zip(starts, ends, ids, first, end, shards[keep].tolist(), crowded):
             passage = tokens.text[a:b]
             if owner.setdefault(passage, doc) < doc:  # documents come in the order of their ids
                 settled[0].append(from_)
                 settled[1].append(to)
+            elif alone:
+                known = np.zeros(to - from_ - window + 1, bool)
+                bounds = zip(tokens.starts[from_ : to - window + 1].tolist(), tokens.ends[from_ + window - 1 : to].tolist())
+                for i, (c, d) in enumerate(bounds):
+                    digest = blake2b(tokens.text[c:d], digest_size=_DIGEST).digest()
+                    known[i] = window_owner.setdefault(digest, doc) < doc
+                    if not known[i]:
+                        into = sent[int.from_bytes(digest[:8]) % blocks]
+                        into[3].append(digest)
+                        into[4].append(doc)
+                        into[5].append(from_ + i)
+                c, d = _runs(known)
+                settled[0].extend((c + from_).tolist())
+                settled[1].extend((d + (from_ + window - 1)).tolist())
             else:
-                into = sent.setdefault(shard, ([], [], []))
+                into = sent[shard]
                 into[0].append(passage)
                 into[1].append(doc)
                 into[2].append(from_)
         number = key[0].as_py()
-        rows_out = [(s, number, *columns, [], []) for s, columns in sent.items()]
-        rows_out.append((number, number, [], [], [], *settled))
+        rows_out = [(s, number, *x[:3], [], [], b"".join(x[3]), *x[4:]) for s, x in sent.items()]
+        rows_out.append((number, number, [], [], [], *settled, b"", [], []))
         return pa.table(list(map(list, zip(*rows_out))), schema=_SENT)
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -244,6 +277,15 @@ def remove_repeats(
                     a, b = _runs(first < doc)
                     starts.extend((a + place).tolist())
                     ends.extend((b + (place + window - 1)).tolist())
+        digests = np.frombuffer(b"".join(rows["windows"].to_pylist()), f"S{_DIGEST}")
+        owners, spots = (rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("owners", "spots"))
+        found, which = np.unique(digests, return_inverse=True)
+        smallest = np.full(len(found), _NO_ID)
+        np.minimum.at(smallest, which, owners)
+        sizes = np.cumsum([len(x) // _DIGEST for x in rows["windows"].to_pylist()])[:-1]
+        for starts, ends, gone, at in zip(*columns[3:], np.split(smallest[which] < owners, sizes), np.split(spots, sizes)):
+            starts.extend(at[gone].tolist())
+            ends.extend((at[gone] + window).tolist())
         return pa.table([rows["block"].combine_chunks(), columns[3], columns[4]], schema=_REMOVED)
 
     def remove(rows: pa.Table, removed: pa.Table) -> pa.Table:
@@ -265,12 +307,12 @@ def remove_repeats(
             out.append((None if doc == _NO_ID else doc, end - start, int(here.sum()), len(_runs(here)[0]), kept))
         return pa.table(list(map(list, zip(*out))), schema=_KEPT)
 
-    asked = by_block.applyInArrow(ask, "shard long, block long, anchors binary")
-    shared = asked.groupBy("shard").applyInArrow(answer, "shard long, block long, anchors binary")
+    asked = by_block.applyInArrow(ask, "shard long, block long, anchors binary, sizes binary")
+    shared = asked.groupBy("shard").applyInArrow(answer, "shard long, block long, anchors binary, crowded binary")
     passages = by_block.cogroup(shared.groupBy("block")).applyInArrow(
         send,
         "shard long, block long, passages array<binary>, ids array<long>, places array<long>, "
-        "starts array<long>, ends array<long>",
+        "starts array<long>, ends array<long>, windows binary, owners array<long>, spots array<long>",
     )
     removed = passages.groupBy("shard").applyInArrow(compare, "block long, starts array<long>, ends array<long>")
     kept = by_block.cogroup(removed.groupBy("block")).applyInArrow(
@@ -283,6 +325,7 @@ _LONGS = pa.list_(pa.int64())
 _SENT = pa.schema(
     [("shard", pa.int64()), ("block", pa.int64()), ("passages", pa.list_(pa.binary()))]
     + [(c, _LONGS) for c in ("ids", "places", "starts", "ends")]
+    + [("windows", pa.binary()), ("owners", _LONGS), ("spots", _LONGS)]
 )
 _REMOVED = pa.schema([("block", pa.int64()), ("starts", _LONGS), ("ends", _LONGS)])
 _KEPT = pa.schema([("id", pa.int64()), *[(c, pa.int64()) for c in ("n_tokens", "n_removed", "n_spans")], ("kept", pa.binary())])

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from streamscore.llm import passages
-from streamscore.llm.substrings import documents_without_repeated_words, remove_repeated_words
+from streamscore.llm.substrings import _index, documents_without_repeated_words, remove_repeated_words
 
 
 def _brute(texts, window=13):
@@ -33,8 +33,10 @@ def test_documents_against_brute_force(spark, name):
     assert got == _brute(texts)
 
 
-def test_few_words_make_many_near_misses(documents, monkeypatch):
+@pytest.mark.parametrize("crowd", [0, 20, 10_000])
+def test_few_words_make_many_near_misses(documents, monkeypatch, crowd):
     monkeypatch.setattr(passages, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(passages, "CROWD", crowd)
     rng = random.Random(2)
     texts = {i: " ".join(rng.choices("ab", weights=(5, 1), k=rng.randint(0, 60))) for i in range(120)}
     for window in (3, 7):
@@ -43,6 +45,19 @@ def test_few_words_make_many_near_misses(documents, monkeypatch):
         assert {r.doc_id: (r.n_words, r.n_removed) for r in got} == {i: w[:2] for i, w in want.items()}
 
 
+def test_a_common_phrase_in_other_surroundings_fills_no_shard(documents, monkeypatch):
+    monkeypatch.setattr(passages, "CROWD", 50, raising=False)
+    phrase = " ".join(f"w{i}" for i in range(12))
+    texts = {i: f"a{i} b{i} {phrase} c{i % 200} d{i}" for i in range(300)}
+
+    def small(found, ids, window):
+        assert len(found) <= 50
+        return _index(found, ids, window)
+
+    rows = passages.remove_repeats(documents(list(texts.items())), "doc_id", "text", 13, 4, passages.word_tokens, small)
+    assert {r.doc_id: r.n_removed for r in rows.collect()} == {i: 13 * (i >= 200) for i in texts}
+
+
 def test_odd_rows(documents):
     text = " ".join(f"w{i}" for i in range(20))
     rows = [(1, None), (2, ""), (3, text), (3, text), (4, f"x  {text}\n y"), (5, text * 3_000), (None, text)]

@@ -53,8 +53,10 @@ def test_documents_against_brute_force(spark, name):
     assert got == _brute(texts)
 
 
-def test_few_letters_make_many_near_misses(documents, monkeypatch):
+@pytest.mark.parametrize("crowd", [20, 10_000])
+def test_few_letters_make_many_near_misses(documents, monkeypatch, crowd):
     monkeypatch.setattr(passages, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(passages, "CROWD", crowd)
     rng = random.Random(2)
     texts = {i: "".join(rng.choices("aé", weights=(5, 1), k=rng.randint(0, 90))) for i in range(120)}
     for window in (4, 20):
