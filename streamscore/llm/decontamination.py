@@ -93,8 +93,8 @@ def find_benchmark(
     ``items`` are the ids of the items found, as sorted text; ``hits`` are the
     hit passages, which don't overlap, as ranges of words and of bytes of the
     original text.  A null text has no words.  Items without an id or without
-    words match nothing.  Each row of ``docs`` gets its result, but for a
-    benchmark of several automata, where ``id`` must be unique.
+    words match nothing.  Each row of ``docs`` gets its own result, also where
+    ids are null or repeated.
     """
     named = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -103,16 +103,20 @@ def find_benchmark(
     scanned = None
     for part in range(parts):
         items = [tuple(row) for row in named.where(part_of == part).collect()]
-        found = docs.select(F.col(id).alias("id"), _found_in(text, items, window).alias("found"))
+        key = F.col(id).alias("id") if parts == 1 else row_key(id, text).alias("row")
+        found = docs.select(key, _found_in(text, items, window).alias("found"))
         scanned = found if scanned is None else scanned.union(found)
     if parts > 1:
-        scanned = scanned.groupBy("id").agg(
+        # equal rows have equal results, so they are merged as one and then repeated
+        scanned = scanned.groupBy("row").agg(
+            (F.count("*") / parts).cast("long").alias("copies"),
             F.struct(
                 F.max("found.n_words").alias("n_words"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("found.items")))).alias("items"),
-                _merged(F.flatten(F.collect_list("found.hits"))).alias("hits"),
-            ).alias("found")
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("found.items")))).alias("items"),
+                _merged(F.flatten(F.collect_set("found.hits"))).alias("hits"),
+            ).alias("found"),
         )
+        scanned = scanned.select(F.col("row.id").alias("id"), "found", F.explode(F.sequence(F.lit(1), "copies")))
     return scanned.select(F.col("id").alias(id), "found.*")
 
 

@@ -72,6 +72,15 @@ def test_rows_are_judged_by_their_own_text(spark, documents):
     assert kept == [(0, "Rome"), (1, "in Rome"), (2, ""), (2, "")]
 
 
+def test_several_automata_keep_rows_apart(spark, documents):
+    items = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i, i + 14))) for i in range(40)], "item_id long, text string")
+    texts = [" ".join(f"w{j}" for j in range(i, i + 12)) for i in (0, 20)]
+    docs = documents([(1, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[0]), (None, "other"), (None, None), (None, None)])
+    whole, split = find_benchmark(docs, items), find_benchmark(docs, items, max_pattern_bytes=5000)
+    assert split.count() == 7
+    assert sorted(map(str, whole.collect())) == sorted(map(str, split.collect()))
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark(documents([]), none).count() == 0
