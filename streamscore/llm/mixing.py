@@ -120,6 +120,8 @@ def mix_sources(
     spent = F.sum("tokens").over(in_block) - F.col("tokens")
     last_places = (
         sized.join(last_blocks, ["group", "block"])
+        .groupBy("group", "block", "place", "left")  # rows with one id are one step
+        .agg(F.sum("tokens").alias("tokens"))
         .withColumn("spent", spent)
         .where(F.col("spent") < F.col("left"))
         .groupBy("group")

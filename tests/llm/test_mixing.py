@@ -54,3 +54,8 @@ def test_odd_rows(documents):
     assert {r.doc_id for r in mix.collect()} == {1, 2, 3}
     one = mix_sources(documents([(i, "a b") for i in range(5)]))
     assert one.count() == 5
+
+
+def test_rows_with_one_id_are_taken_together_by_a_small_budget(documents):
+    rows = documents([(1, "one two three four five six seven eight")] * 3)
+    assert mix_sources(rows, budget=5).count() == 3
