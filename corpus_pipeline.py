@@ -15,7 +15,7 @@ from streamscore.sources.logs import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Label documents that lack a language, and drop those whose language can't be told."""
     return language.keep_identified(docs, language.learn_profiles(docs))
 
 

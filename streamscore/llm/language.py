@@ -140,7 +140,7 @@ def language_of(text, profiles: dict[str, list[int]], length: int = PROFILE_LENG
         for texts in batches:
             yield pd.DataFrame([one(t) for t in texts], columns=["lang", "score"])
 
-    return predict(F.col(text))
+    return predict.asNondeterministic()(F.col(text))  # so that it is planned once, however often it is used
 
 
 def is_held_out(id: str = "doc_id") -> Column:
@@ -161,12 +161,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text") -> DataFrame:
-    """The documents whose language could be told, with their columns unchanged.
+def keep_identified(
+    docs: DataFrame, profiles: dict[str, list[int]], text: str = "text", lang: str = "lang"
+) -> DataFrame:
+    """The documents whose language could be told; those without a label get it as theirs.
 
     Without profiles no language can be told from another, so only documents
     without a letter are dropped.
     """
     if not profiles:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    return docs.where(language_of(text, profiles)["lang"] != UNDETERMINED)
+    found = docs.withColumn("_found", language_of(text, profiles)["lang"]).where(F.col("_found") != UNDETERMINED)
+    return found.withColumn(lang, F.coalesce(lang, "_found")).select(*docs.columns)

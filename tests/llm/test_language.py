@@ -51,6 +51,13 @@ def test_a_corpus_without_labels_keeps_its_documents(spark, documents):
     assert {r.text for r in kept.collect()} == {"the water", "ДА", "x"}
 
 
+def test_documents_without_a_label_get_their_language(spark, documents):
+    known = [(i, t, lang, "web", 1) for i, (lang, t) in enumerate(_texts(1, 20))]
+    new = [(100 + i, t, None, "web", 1) for i, (_, t) in enumerate(_texts(2, 5))]
+    kept = {r.doc_id: r.lang for r in identify_language(spark, documents(known + new), "").collect()}
+    assert kept == {r[0]: r[2] for r in known} | {100 + i: lang for i, (lang, _) in enumerate(_texts(2, 5))}
+
+
 def test_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, sf001).join(docs, "doc_id").where("held_out")
