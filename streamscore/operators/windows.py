@@ -56,6 +56,17 @@ def flatten_window(df: DataFrame) -> DataFrame:
     )
 
 
+def window_bounds(df: DataFrame) -> DataFrame:
+    """Replace the window struct by the written date and bounds; keep the other columns."""
+    return df.withColumns(
+        {
+            "date": format_day("window.start"),
+            "window_start": format_second("window.start"),
+            "window_end": format_second("window.end"),
+        }
+    ).drop("window")
+
+
 def window_table(df: DataFrame, seconds: int = 60, time_col: str = "proc_time") -> DataFrame:
     """Windowed average in the written form ``avg_sentiment, date, window_start, window_end``."""
     return flatten_window(windowed_average(df, seconds, time_col))

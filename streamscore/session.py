@@ -49,6 +49,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return _runs[-1]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever storage Spark reads."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).exists(found)
+
+
 def remove_runs(spark: SparkSession) -> None:
     """Delete the folders that :func:`run_dir` has named in this process.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from streamscore.functions import json_fields_sql
 from streamscore.functions.time import parse_time_sql
 from streamscore.schemas import POST_FIELDS, SCORED_FIELDS, WINDOW_COLUMNS, WINDOWS_WRITTEN_DDL
-from streamscore.session import shared_dir
+from streamscore.session import exists, shared_dir
 
 DEFAULT_DATABASE = "sentiment"
 DEFAULT_SHARDS = 4
@@ -42,8 +42,13 @@ def rewrite_windows(windows: DataFrame, root: str) -> None:
 
     ``windows`` may be computed from ``root`` itself: it is checkpointed to
     the shared checkpoint folder first, and Spark stages the new files and
-    swaps each date folder only when the write has completed.
+    swaps each date folder only when the write has completed.  A folder that
+    Spark's file sink writes to can't be rewritten, as the sink's own list of
+    files would go on naming the old ones; see
+    :mod:`streamscore.sources.window_table` for a table that streams and jobs share.
     """
+    if exists(windows.sparkSession, f"{root}/_spark_metadata"):
+        raise ValueError(f"{root} belongs to a stream's file sink and can't be rewritten")
     stable = windows.select(*WINDOW_COLUMNS).checkpoint(eager=True)
     (
         stable.write.mode("overwrite")
@@ -91,7 +96,7 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- database
-def _database(spark: SparkSession, database: str, location: str | None) -> None:
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if absent, by default in the shared folder."""
     where = location or f"{shared_dir(spark)}/warehouse/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{where}'")
@@ -126,7 +131,7 @@ def register_posts_tables(
     rules as the streams: three string columns for posts, plus a double score
     and the scoring time for scored posts.
     """
-    _database(spark, database, location)
+    create_database(spark, database, location)
     for name, prefix, fields in (
         ("raw_posts", "posts", POST_FIELDS),
         ("scored_posts", "scored", SCORED_FIELDS),
@@ -149,7 +154,7 @@ def register_windows_table(
     skips whole folders.  Partitions are recovered here; call
     :func:`refresh_windows_table` after later batch writes.
     """
-    _database(spark, database, location)
+    create_database(spark, database, location)
     spark.sql(f"DROP VIEW IF EXISTS `{database}`.`windows`")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`windows_files`")
     spark.sql(
@@ -178,7 +183,7 @@ def register_live_windows(
     The price is that a filter on ``date`` reads all of them;
     :func:`register_windows_table` skips folders, once the stream has ended.
     """
-    _database(spark, database, location)
+    create_database(spark, database, location)
     parsed = f"SELECT from_json(value, 'avg_sentiment DOUBLE, window_start STRING, window_end STRING') AS w FROM text.`{root}`"
     spark.sql(
         f"CREATE OR REPLACE VIEW `{database}`.`windows` AS SELECT "

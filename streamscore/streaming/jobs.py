@@ -4,6 +4,8 @@
   publishes each scored record keyed by id.
 * :func:`start_window_average` turns a scored stream into windowed averages,
   written once per window after it closes, as JSON partitioned by date.
+* :func:`start_window_table` adds the windows to a table that other jobs may
+  compact and correct while the stream runs.
 * :func:`start_archive` copies a log's payloads unchanged, one per line.
 * :func:`start_distinct_log` writes a log without its copies.
 * :func:`start_volume` counts arriving records per minute.
@@ -15,13 +17,14 @@ batch invisible to readers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamscore.operators.records import decode_posts, decode_scored, is_valid_post, rejection_reason
 from streamscore.operators.scoring import score_posts
-from streamscore.operators.windows import flatten_window, window_of, with_event_time, with_lateness
+from streamscore.operators.windows import flatten_window, window_bounds, window_of, with_event_time, with_lateness
+from streamscore.sources import window_table
 from streamscore.sources.storage import DEFAULT_SHARDS, encode_records
 
 SCORED_OUTPUT = ["id", "timestamp", "text", "sentiment", "processed_timestamp"]
@@ -104,13 +107,17 @@ def window_average_events(
     window that has already closed are dropped as late.  ``copy_keys`` names
     the columns that identify copies of one record, if any.
     """
+    averaged = _closing_windows(events, seconds, delay, copy_keys).agg(F.avg("sentiment").alias("avg_sentiment"))
+    return flatten_window(averaged)
+
+
+def _closing_windows(events: DataFrame, seconds: int, delay: str, copy_keys: list[str] | None) -> GroupedData:
     watermarked = with_lateness(events, delay).withColumn(
         "window", window_of("proc_time", seconds)
     )
     if copy_keys:
         watermarked = watermarked.dropDuplicates(["window", *copy_keys])
-    averaged = watermarked.groupBy("window").agg(F.avg("sentiment").alias("avg_sentiment"))
-    return flatten_window(averaged)
+    return watermarked.groupBy("window")
 
 
 def start_window_average(
@@ -130,6 +137,35 @@ def start_window_average(
     return write_windows_stream(windows, root, checkpoint, trigger)
 
 
+def start_window_table(
+    scored: DataFrame,
+    root: str,
+    checkpoint: str,
+    seconds: int = 60,
+    delay: str = "30 seconds",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Add each closed window to a table that other jobs may maintain meanwhile.
+
+    See :mod:`streamscore.sources.window_table`.  A micro-batch that is replayed
+    after a failure repeats its rows, which readers merge.
+    """
+    keep = ["shard", "seq"]
+    decoded = decode_scored(scored, keep=keep, fields=["sentiment", "processed_timestamp"])
+    closing = _closing_windows(with_event_time(decoded), seconds, delay, keep).agg(*window_table.sum_columns())
+
+    def add(windows: DataFrame, number: int) -> None:
+        rows = window_bounds(windows).persist()
+        window_table.add_windows(rows, root)
+        day = rows.agg(F.max("date")).first()[0]
+        if day is not None:
+            window_table.note_closed(rows.sparkSession, root, day)
+        rows.unpersist()
+
+    writer = closing.writeStream.foreachBatch(add).outputMode("append").option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def write_windows_stream(windows: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
     """Start the window sink: JSON partitioned by date, append mode, exactly once."""
     writer = windows.writeStream.format("json").outputMode("append").partitionBy("date")
