@@ -183,6 +183,7 @@ def run_scoring(spark: SparkSession, posts_log: str, scored_log: str, checkpoint
                 start: str = "earliest", trigger: dict | None = None, concurrency: int = 1,
                 clock: Column | None = None) -> StreamingQuery:
     """Score a post log continuously and publish each scored record keyed by id."""
+    use_utc(spark)
     posts = read_log(spark, posts_log, start=start, checkpoint=checkpoint)
     return jobs.start_scoring(posts, scored_log, checkpoint, backend_factory, clock=clock,
                               trigger=trigger, concurrency=concurrency)

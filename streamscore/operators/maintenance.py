@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamscore.functions import parse_processed_time
+from streamscore.functions import parse_processed_time, strip_ws
 from streamscore.schemas import WINDOW_COLUMNS
+from streamscore.session import written_once
 
 
 def window_length_s(start: str = "window_start", end: str = "window_end"):
@@ -109,43 +114,78 @@ def duplicate_objects(lines: DataFrame) -> DataFrame:
     return checked.where(F.col("lines") == F.col("equal")).select("object_key", "same_as", "lines")
 
 
-def _line_problems(lines):
-    import json
+# A line that is one object of plain values and nothing else.  Long lines are left to the reader
+# below, as the JVM's regular expressions run out of stack on long strings.
+_TEXT = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_VALUE = rf"(?:{_TEXT}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null|NaN)"
+PLAIN_OBJECT = rf"^\{{ ?{_TEXT}: ?{_VALUE}(?:, ?{_TEXT}: ?{_VALUE})*+\}}\z"
+_LONG_LINE = 2000
 
-    import pandas as pd
 
+def _read_objects(lines: pd.Series) -> pd.DataFrame:
     decoder = json.JSONDecoder()
 
-    def problem(line):
-        if line is None:
-            return None
-        if line == "":
-            return "empty"
-        start = len(line) - len(line.lstrip(" \t\r\n"))
-        try:
-            value, end = decoder.raw_decode(line, start)
-        except ValueError:
-            return "not_json"
-        if not isinstance(value, dict):
-            return "not_json"
-        if line[end:].strip(" \t\r\n"):
-            return "trailing_text"
-        return None
-
-    return pd.Series([problem(x) for x in lines], dtype=object)
-
-
-def line_problem(line: str = "line"):
-    """Why an archive line is not exactly one JSON record: empty, not_json or trailing_text.
-
-    Null for a good line.  JSON has no regular-expression form, so this one
-    check runs as an Arrow-batched Python function: it reads the first JSON
-    value of the line and looks for text after it.
+    def read(line: str | None) -> tuple[list[str], str | None]:
+        found, at = [], 0
+        while line is not None:
+            start = at + len(line[at:]) - len(line[at:].lstrip(" \t\r\n"))
+            try:
+                value, end = decoder.raw_decode(line, start)
+            except (ValueError, RecursionError):
+                break
+            if not isinstance(value, dict):
+                break
+            found.append(line[start:end])
+            at = end
+        return found, line and line[at:]
+
+    return pd.DataFrame([read(line) for line in lines], columns=["objects", "rest"])
+
+
+def json_objects(line: str = "line") -> Column:
+    """The JSON objects a line starts with, as ``struct<objects array<string>, rest string>``.
+
+    White space may stand between them; ``rest`` is what follows the last one.
+    JSON has no regular-expression form, but most lines are one plain object,
+    which an expression recognises.  Only the others go to Python.
     """
-    udf = F.pandas_udf(_line_problems, "string")
-    return udf(F.col(line))
+    plain = (F.length(line) < _LONG_LINE) & F.col(line).rlike(PLAIN_OBJECT)
+    read = F.pandas_udf(_read_objects, "objects array<string>, rest string")(F.when(~plain, F.col(line)))
+    return F.when(plain, F.struct(F.array(line).alias("objects"), F.lit("").alias("rest"))).otherwise(read)
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
-    checked = lines.select("object_key", "line_no", line_problem("line").alias("problem"))
+    """Archive lines that aren't exactly one JSON object: ``empty``, ``not_json``, or one with ``trailing_text``."""
+    found = lines.select("object_key", "line_no", "line", json_objects().alias("read"))
+    problem = (
+        F.when(F.col("line") == "", "empty")
+        .when(F.size("read.objects") == 0, "not_json")
+        .when((F.size("read.objects") > 1) | (F.btrim("read.rest", F.lit(" \t\r\n")) != ""), "trailing_text")
+    )
+    checked = found.where(F.col("line").isNotNull()).select("object_key", "line_no", problem.alias("problem"))
     return checked.where(F.col("problem").isNotNull())
+
+
+def read_archive(lines: DataFrame, streams: Sequence[str] = ("posts", "scored")) -> DataFrame:
+    """Every line of the archive files of ``streams``, as ``stream, object_key, line_no, objects, rest``.
+
+    Files of one stream with equal lines count once, under the least name.
+    Computed once and stored.
+    """
+    kept = None
+    for stream in streams:
+        own = lines.where(F.startswith("object_key", F.lit(f"{stream}/")))
+        own = own.join(duplicate_objects(own), "object_key", "left_anti").withColumn("stream", F.lit(stream))
+        kept = own if kept is None else kept.unionByName(own)
+    return written_once(kept.withColumn("read", json_objects()).select("stream", "object_key", "line_no", "read.*"))
+
+
+def archived_objects(read: DataFrame) -> DataFrame:
+    """One row per JSON object: ``stream, object_key, line_no, position, record``, positions from 1."""
+    placed = read.select("stream", "object_key", "line_no", F.posexplode("objects").alias("position", "record"))
+    return placed.withColumn("position", F.col("position") + 1)
+
+
+def rejected_text(read: DataFrame) -> DataFrame:
+    """What no object could be read from, unless it is only white space."""
+    return read.where(strip_ws("rest") != "").select("stream", "object_key", "line_no", "rest")

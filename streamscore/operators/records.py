@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamscore.functions import format_iso_micros, is_json_object, json_fields, strip_ws
 from streamscore.schemas import POST_FIELDS, SCORED_FIELDS
 from streamscore.operators.windows import with_event_time
+from streamscore.session import use_utc
 from streamscore.sources.logs import distinct_records
 
 
@@ -82,6 +83,7 @@ def make_posts(
     Without ``post_id`` each post gets a random UUID; without ``created_at``
     the time of the query.
     """
+    use_utc(texts.sparkSession)
     post_id = F.expr("uuid()") if post_id is None else post_id
     created_at = F.current_timestamp() if created_at is None else created_at
     return texts.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamscore.sources import storage
+from streamscore.sources import publishing
 
 
 def delivery_per_day(sends: DataFrame) -> DataFrame:
@@ -53,8 +53,14 @@ def lost_posts(sends: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def republish(lost: DataFrame, folder: str) -> None:
-    """Publish the payloads of ``lost`` posts to ``folder``, each post once, however often this runs."""
-    published = storage.read_payloads(lost.sparkSession, folder).select(F.col("partition_key").alias("post_id"))
-    due = lost.where(F.col("data").isNotNull()).join(published, "post_id", "left_anti")
-    storage.publish_payloads(due.select(F.col("post_id").alias("partition_key"), "data"), folder)
+def republish(lost: DataFrame, log: DataFrame, folder: str) -> None:
+    """Publish the payloads of ``lost`` posts to the log in ``folder``, each post once, however often this runs.
+
+    Numbers go on from those of ``log``, so that both can be read as one stream.
+    """
+    published = publishing.published_log(lost.sparkSession, folder).select("shard", "seq", "partition_key")
+    due = lost.where(F.col("data").isNotNull()).select(F.col("post_id").alias("partition_key"), "data")
+    due = due.join(published, "partition_key", "left_anti")
+    publishing.append_log(
+        publishing.numbered(due, ["partition_key"], after=log.select("shard", "seq").union(published.select("shard", "seq"))), folder
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamscore.operators import sends as ops
-from streamscore.session import run_dir, use_utc, written_once
+from streamscore.session import lasting_dir, use_utc, written_once
 from streamscore.sources.logs import read_table
 
 
@@ -18,10 +18,11 @@ def producer_delivery_daily(spark: SparkSession, root: str) -> DataFrame:
 def republish_lost_posts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Find the posts that no send brought onto the post stream, and publish them now.
 
-    They go to ``folder``, by default a new one in the shared folder.  Running
-    again with the same folder publishes no post twice.
+    They go to a log in ``folder``, by default one in the shared folder that
+    all runs on ``root`` use, so running again publishes no post twice.
     """
     use_utc(spark)
-    lost = written_once(ops.lost_posts(read_table(spark, root, "send_log"), read_table(spark, root, "post_log")))
-    ops.republish(lost, folder or run_dir(spark, "republished"))
+    log = read_table(spark, root, "post_log")
+    lost = written_once(ops.lost_posts(read_table(spark, root, "send_log"), log))
+    ops.republish(lost, log, folder or lasting_dir(spark, "republished", root))
     return lost

@@ -11,6 +11,7 @@ machine's local disk would not survive the loss of that machine.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return _runs[-1]
 
 
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A folder under the shared folder that every run of the job ``name`` on ``source`` uses."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on whatever storage Spark reads."""
     sc = spark.sparkContext

@@ -83,18 +83,6 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(F.col("shard").cast("string").alias("shard"), F.col("value").cast("binary").alias("data"))
 
 
-def publish_payloads(records: DataFrame, root: str) -> None:
-    """Append payloads as they are, decodable or not, with the ``partition_key`` that routes each."""
-    records.select("partition_key", "data").write.mode("append").parquet(root)
-
-
-def read_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """What :func:`publish_payloads` wrote to ``root``; no rows if that is nothing yet."""
-    schema = "partition_key STRING, data BINARY"
-    publish_payloads(spark.createDataFrame([], schema), root)  # so that there is a folder to read
-    return spark.read.schema(schema).parquet(root)
-
-
 # ---------------------------------------------------------------- database
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if absent, by default in the shared folder."""

@@ -99,6 +99,29 @@ def test_windows_are_in_utc_in_any_session(spark, sf001):
     assert one.count() > 0 and one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
 
 
+def test_scoring_times_are_in_utc_in_any_session(spark, tiny):
+    base = run_dir(spark, "scoring-zone")
+    found = []
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            for job in ("stream", "batch", "make"):
+                spark.conf.set("spark.sql.session.timeZone", zone)
+                clock = F.timestamp_seconds(F.lit(1793663621))
+                if job == "stream":
+                    folder = f"{base}/{zone}"
+                    jobs.run_to_end(api.run_scoring(spark, f"{tiny}/post_log.parquet", folder, f"{folder}-c", stand_in_factory,
+                                                    trigger=BOUNDED, clock=F.col("arrival_ts")))
+                    found.append(sorted(r.value for r in spark.read.text(folder).collect()))
+                elif job == "batch":
+                    rows = spark.createDataFrame([("a",)], "text string")
+                    found.append(api.score_posts(rows, stand_in_factory, clock=clock).first()["processed_timestamp"])
+                else:
+                    found.append(api.make_posts(spark.createDataFrame([("a",)], "text string"), "text", created_at=clock).first()["timestamp"])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] and found[:3] == found[3:]
+
+
 def test_a_post_is_valid_or_has_a_reason(spark):
     payloads = {  # made up for this test
         b"{'id':'a','text':'b'}": "not_json",

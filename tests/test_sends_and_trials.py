@@ -9,10 +9,11 @@ import pytest
 
 from streamscore.operators import reports, sends, trials
 from streamscore.session import run_dir
-from streamscore.sources import storage
+from streamscore.sources import publishing
 from tests.compare import rows_of
 
 DAY = dt.datetime(2026, 11, 2)
+SHARDS = [f"shardId-{k:012}" for k in range(4)]
 SENDS = "send_id BIGINT, producer STRING, post_id STRING, sent_at TIMESTAMP, status STRING, data BINARY"
 REPLIES = "request_id BIGINT, post_id STRING, model STRING, requested_at TIMESTAMP, status STRING, reply STRING"
 
@@ -49,7 +50,7 @@ def test_lost_posts_are_published_once(spark):
         (6, "p", "retried", _at(0), "failed", b"x"),
         (7, "p", "retried", _at(1), "accepted", None),
     ]
-    log = spark.createDataFrame([("arrived",), ("arrived",)], "partition_key STRING")
+    log = spark.createDataFrame([("arrived", 7, shard) for shard in SHARDS], "partition_key STRING, seq BIGINT, shard STRING")
     lost = sends.lost_posts(spark.createDataFrame(rows, SENDS), log)
     assert sorted(rows_of(lost)) == [
         ("lost", "p", _at(0), 2, b"\xff\n1"),
@@ -57,10 +58,10 @@ def test_lost_posts_are_published_once(spark):
     ]
     folder = run_dir(spark, "republish-test")
     for _ in range(2):
-        sends.republish(lost, folder)
-    published = storage.read_payloads(spark, folder)
-    assert rows_of(published) == [("lost", b"\xff\n1")]
-    assert rows_of(sends.lost_posts(spark.createDataFrame(rows, SENDS), log.union(published.select("partition_key")))) == [
+        sends.republish(lost, log, folder)
+    published = publishing.published_log(spark, folder)
+    assert rows_of(published, ["partition_key", "data", "seq"]) == [("lost", b"\xff\n1", 8)]
+    assert rows_of(sends.lost_posts(spark.createDataFrame(rows, SENDS), log.unionByName(published, allowMissingColumns=True))) == [
         ("no payload", "q", _at(0), 2, None)
     ]
 
