@@ -12,8 +12,9 @@ windows are brought together in small shards:
 2. Each block of documents asks which of its anchors other documents have too.
    An anchor costs a few bytes for each block, however many documents hold it.
 3. Only passages under shared anchors are sent to the anchor's shard, once for
-   each block.  There a full-text index of the shard finds equal windows, token
-   by token, and tells each block what to remove.
+   each block.  Those with a window whose hash occurs again there go into a
+   full-text index, which finds equal windows token by token.  Each block is told
+   what to remove.
 
 A phrase just shorter than a window can stand in very many documents, each time
 in other surroundings.  All these passages have one anchor and would fill one
@@ -90,6 +91,35 @@ def byte_tokens(texts: list[bytes]) -> Tokens:
     return Tokens(line, starts, starts + 1, np.array([len(t) for t in texts], np.int64))
 
 
+def run_hashes(tokens: Tokens, length: int) -> np.ndarray:
+    """A hash of every ``length`` neighbouring tokens, also where these reach into the next text."""
+    raw = np.frombuffer(tokens.text, np.uint8).astype(np.uint64) + np.uint64(1)
+    powers = np.full(len(raw), _BASE, np.uint64)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(raw) * powers, dtype=np.uint64)))
+    back = np.full(len(raw), pow(_BASE, -1, 1 << 64), np.uint64)
+    back[0] = 1
+    np.multiply.accumulate(back, out=back)
+    a, b = tokens.starts[: len(tokens.starts) - length + 1], tokens.ends[length - 1 :]
+    return mixed((sums[b] - sums[a]) * back[a])
+
+
+def _with_shared_windows(tokens: Tokens, window: int) -> np.ndarray:
+    """For each text, whether the hash of one of its windows occurs again; each text has a window or more."""
+    if not len(tokens.sizes):
+        return np.zeros(0, bool)
+    hashes = run_hashes(tokens, window)
+    text = np.repeat(np.arange(len(tokens.sizes)), tokens.sizes)
+    inside = text[: len(hashes)] == text[window - 1 :]
+    hashes, text = hashes[inside], text[: len(hashes)][inside]
+    order = np.argsort(hashes)
+    again = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    shared = np.zeros(len(tokens.sizes), bool)
+    shared[text[order[again]]] = shared[text[order[again + 1]]] = True
+    return shared
+
+
 @dataclass
 class Passages:
     """Runs of neighbouring windows of one text under one anchor."""
@@ -105,16 +135,7 @@ class Passages:
         n = len(tokens.starts)
         if n < window:
             return Passages(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)
-        raw = np.frombuffer(tokens.text, np.uint8).astype(np.uint64) + np.uint64(1)
-        powers = np.full(len(raw), _BASE, np.uint64)
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(raw) * powers, dtype=np.uint64)))
-        back = np.full(len(raw), pow(_BASE, -1, 1 << 64), np.uint64)
-        back[0] = 1
-        np.multiply.accumulate(back, out=back)
-        a, b = tokens.starts[: n - group + 1], tokens.ends[group - 1 :]
-        anchors = _least(mixed((sums[b] - sums[a]) * back[a]), window - group + 1)
+        anchors = _least(run_hashes(tokens, group), window - group + 1)
         text = np.repeat(np.arange(len(tokens.sizes)), tokens.sizes)
         inside = text[: n - window + 1] == text[window - 1 :]
         new = np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (text[1 : len(anchors)] != text[: len(anchors) - 1])))
@@ -265,8 +286,13 @@ def remove_repeats(
                 if least.get(passage, _NO_ID) >= doc:
                     least[passage] = doc
         ordered = sorted(least, key=lambda p: (least[p], p))
+        tokens = tokenise(ordered)
+        shared = _with_shared_windows(tokens, window)
+        # the others share no window, so each of theirs belongs to the passage's own smallest id
+        known = {p: (least[p], least[p], range(n - window + 1)) for p, n in zip(ordered, tokens.sizes.tolist())}
+        ordered = [p for p, s in zip(ordered, shared.tolist()) if s]
         firsts = index(ordered, [least[p] for p in ordered], window)
-        known = {passage: (int(f.min()), int(f.max()), f) for passage, f in zip(ordered, firsts)}
+        known |= {passage: (int(f.min()), int(f.max()), f) for passage, f in zip(ordered, firsts)}
         for passages, ids, places, starts, ends in zip(*columns):
             for passage, doc, place in zip(passages, ids, places):
                 low, high, first = known[passage]
