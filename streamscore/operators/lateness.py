@@ -14,17 +14,19 @@ hours depend on the record alone, so every use of the data agrees on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = ["arrival_ts", "seq", "shard"]
 
 
-def late_records(events: DataFrame, seconds: int = 60, delay_s: int = 30) -> DataFrame:
-    """``seq, id, event_time, arrival_ts, watermark`` of each late record.
+def with_greatest_before(events: DataFrame) -> DataFrame:
+    """Add ``greatest_before``, the greatest event time among the records that arrived earlier.
 
     ``events`` holds distinct records with ``proc_time`` (not null),
-    ``arrival_ts``, ``seq``, ``shard`` and ``id``.
+    ``arrival_ts``, ``seq`` and ``shard``.
     """
     before = (Window.unboundedPreceding, -1)
     second = F.unix_seconds("arrival_ts")
@@ -40,10 +42,43 @@ def late_records(events: DataFrame, seconds: int = 60, delay_s: int = 30) -> Dat
     )
     joined = with_running.join(starts.select("second", "before_in_hour", "before_hour"), "second")
     greatest_before = F.greatest("before_in_second", "before_in_hour", "before_hour")
-    watermark = F.timestamp_micros(F.unix_micros(greatest_before) - F.lit(delay_s * 1_000_000))
-    window_end = (F.floor(F.unix_seconds("proc_time") / seconds) + 1) * seconds
-    flagged = joined.withColumn("watermark", watermark)
+    return joined.select(*events.columns, greatest_before.alias("greatest_before"))
+
+
+def _window_end(seconds: int) -> Column:
+    return (F.floor(F.unix_seconds("proc_time") / seconds) + 1) * seconds
+
+
+def late_records(events: DataFrame, seconds: int = 60, delay_s: int = 30) -> DataFrame:
+    """``seq, id, event_time, arrival_ts, watermark`` of each late record; ``events`` as above, with ``id``."""
+    watermark = F.timestamp_micros(F.unix_micros("greatest_before") - F.lit(delay_s * 1_000_000))
+    flagged = with_greatest_before(events).withColumn("watermark", watermark)
     late = flagged.where(
-        F.col("watermark").isNotNull() & (window_end <= F.unix_seconds("watermark"))
+        F.col("watermark").isNotNull() & (_window_end(seconds) <= F.unix_seconds("watermark"))
     )
     return late.select("seq", "id", F.col("proc_time").alias("event_time"), "arrival_ts", "watermark")
+
+
+def delays_for_loss(events: DataFrame, shares: Sequence[float], seconds: int = 60) -> DataFrame:
+    """The least delay in whole seconds that loses no more than each accepted share of all records.
+
+    Returns ``accepted_share, delay_s, lost_records``, no rows without records.
+    Records are counted by the longest delay that still loses them (-1 for none)
+    before they are ordered, so the order is over seconds of lateness.
+    """
+    longest = F.unix_seconds("greatest_before") - _window_end(seconds)
+    counts = (
+        with_greatest_before(events)
+        .groupBy(F.greatest(longest, F.lit(-1)).alias("longest"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    above = F.sum("n").over(Window.orderBy(F.desc("longest")).rowsBetween(Window.unboundedPreceding, -1))
+    steps = counts.select((F.col("longest") + 1).alias("delay_s"), "n", F.coalesce(above, F.lit(0)).alias("lost"))
+    steps = steps.withColumn("total", F.sum("n").over(Window.partitionBy()))
+    chosen = [
+        F.struct(F.lit(share).alias("accepted_share"),
+                 F.min(F.when(F.col("lost") <= share * F.col("total"), F.struct("delay_s", "lost"))).alias("least"))
+        for share in shares
+    ]
+    found = steps.agg(F.array(*chosen).alias("found")).select(F.explode("found").alias("f")).where("f.least IS NOT NULL")
+    return found.select("f.accepted_share", "f.least.delay_s", F.col("f.least.lost").alias("lost_records"))

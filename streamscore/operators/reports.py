@@ -172,3 +172,26 @@ def score_quantiles_per_hour(events: DataFrame, accuracy: int = 10_000) -> DataF
     return agg.select(
         "hour", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")
     )
+
+
+def thinned(points: DataFrame, width: int) -> DataFrame:
+    """A series of ``window_start, avg_sentiment`` for a chart ``width`` columns wide, with every peak kept.
+
+    Each ``chart_column`` keeps its first and last point and those with the
+    least and the greatest value, the earliest of equals.
+    """
+    start = F.unix_seconds("window_start")
+    ends = points.agg(F.min(start).alias("first"), F.max(start).alias("last")).first()
+    if ends["first"] is None:
+        return points.select(F.lit(0).alias("chart_column"), "window_start", "avg_sentiment")
+    column = F.floor(width * (start - ends["first"]) / (ends["last"] - ends["first"] + 60)).cast("int")
+    point, value = F.struct("window_start", "avg_sentiment"), F.col("avg_sentiment")
+    kept = points.groupBy(column.alias("chart_column")).agg(
+        F.array(
+            F.min(point),
+            F.max(point),
+            F.min_by(point, F.struct(value, "window_start")),
+            F.min_by(point, F.struct(-value, "window_start")),
+        ).alias("kept")
+    )
+    return kept.select("chart_column", F.explode(F.array_distinct("kept")).alias("p")).select("chart_column", "p.*").orderBy("window_start")

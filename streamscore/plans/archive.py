@@ -1,14 +1,20 @@
-"""Jobs that turn delivered archive files into clean records, and put them back on a stream."""
+"""Jobs that turn delivered archive files into clean records, put them back on a stream, and chart their history."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamscore.functions import parse_processed_time
 from streamscore.functions.json import json_fields
 from streamscore.operators.maintenance import archived_objects, read_archive, rejected_text
+from streamscore.operators.records import scored_events
+from streamscore.operators.reports import thinned
+from streamscore.operators.windows import windowed_average, with_event_time
 from streamscore.schemas import SCORED_FIELDS
-from streamscore.session import exists, lasting_dir, run_dir, use_utc
+from streamscore.session import exists, lasting_dir, run_dir, use_utc, written_once
 from streamscore.sources.logs import read_table
 from streamscore.sources.publishing import append_log, numbered, published_log
 
@@ -42,3 +48,27 @@ def replay_archived_posts(spark: SparkSession, root: str, folder: str | None = N
         records = posts.select(*PLACE, F.col("id").alias("partition_key"), F.col("record").cast("binary").alias("data"))
         append_log(numbered(records, PLACE), folder)
     return published_log(spark, folder).select("shard", "seq", "partition_key", "data").distinct()
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    """The value of each minute from the first source that has it: the live log, the archive, the stored windows."""
+    fields = {f: SCORED_FIELDS[f] for f in ("sentiment", "processed_timestamp")}
+    archived = json_fields(archived_objects(read_archive(read_table(spark, root, "archive_lines"), ["scored"])), "record", fields, keep=[])
+    live = scored_events(read_table(spark, root, "scored_log"))
+    stored = read_table(spark, root, "window_log").select(
+        parse_processed_time("window_start").alias("window_start"), parse_processed_time("window_end").alias("end"),
+        F.nanvl("avg_sentiment", F.lit(None)).alias("avg_sentiment"),
+    )
+    start = F.unix_seconds("window_start")
+    stored = stored.where((start % 60 == 0) & (F.unix_seconds("end") - start == 60)).distinct()
+    sources = [windowed_average(x).select("window.start", "avg_sentiment") for x in (live, with_event_time(archived))]
+    sources.append(stored.groupBy("window_start").agg(F.avg("avg_sentiment")))
+    ranked = [x.toDF("window_start", "avg_sentiment").withColumn("source", F.lit(n)) for n, x in enumerate(sources)]
+    return reduce(DataFrame.unionByName, ranked).groupBy("window_start").agg(F.min_by("avg_sentiment", "source").alias("avg_sentiment"))
+
+
+def sentiment_history_chart(spark: SparkSession, root: str, width: int = 600) -> DataFrame:
+    """One sentiment history from stored windows, archive and live log, thinned to a chart's width without losing a peak."""
+    use_utc(spark)
+    points = written_once(_history(spark, root)).where(F.col("avg_sentiment").isNotNull() & ~F.isnan("avg_sentiment"))
+    return thinned(points, width)

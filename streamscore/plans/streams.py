@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from streamscore.operators.windows import with_event_time
 from streamscore.operators.backends import backend_from_conf, stand_in_factory
-from streamscore.operators.lateness import late_records
+from streamscore.operators.lateness import delays_for_loss, late_records
 from streamscore.operators.records import decode_posts, decode_scored, is_valid_post, post_records, scored_events
 from streamscore.operators.scoring import score_posts
 from streamscore.session import run_dir, use_utc, written_once
@@ -126,6 +126,13 @@ def late_scored_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(side)
 
 
+def delay_for_accepted_loss(spark: SparkSession, root: str) -> DataFrame:
+    """How long the minute windows must wait for late records, for no loss and for losses of 0.1, 1 and 5 per cent."""
+    use_utc(spark)
+    events = scored_events(spark.read.parquet(table_path(root, "scored_log")), fields=(), keep=("seq", "arrival_ts"))
+    return delays_for_loss(events, [0.0, 0.001, 0.01, 0.05])
+
+
 POSTS_SCHEMA = StructType(
     [
         StructField("id", StringType()),
