@@ -150,6 +150,19 @@ RULES = [
     ("CC0-1.0", ["cc0-title"]),
 ]
 
+#: What may follow "licensed under the" or the like, in normalised words, and the licence it names.
+NAMES = {
+    "mit license": "MIT",
+    "apache license (?:version |v ?)?2 0": "Apache-2.0",
+    "apache 2 0 license": "Apache-2.0",
+    "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd) license": "BSD-3-Clause",
+    "(?:bsd 2 clause|2 clause bsd|simplified bsd) license": "BSD-2-Clause",
+    "mozilla public license (?:version |v ?)?2 0": "MPL-2.0",
+    "isc license": "ISC",
+}
+_UNDER = "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of the )?"
+_DENIED = "(?:not|never|no|nor|neither|cannot|isn t|wasn t|aren t)"  # up to three words before that
+
 _EDGE = "\u2029"  # where a sentence may start or end
 _GAP = f"[ {_EDGE}]"
 
@@ -179,22 +192,49 @@ def sentence_ids(text: str, known: dict[str, str] = SENTENCES) -> Column:
 
 
 def matched_rules(ids: str, rules: list[tuple[str, list[str]]] = RULES) -> Column:
-    """Licences whose sentences occur in order among ``ids``, sorted by name."""
+    """Licences whose sentences occur in order among ``ids``."""
     sequence = F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" "))
     found = [F.when(sequence.rlike(".*".join(f" {s} " for s in wanted)), F.lit(name)) for name, wanted in rules]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*found))))
+    return F.array_compact(F.array(*found))
+
+
+def named_licenses(text: str) -> Column:
+    """Licences named by a notice inside any sentence that doesn't deny it."""
+    under, denied, names = (part.replace(" ", _GAP) for part in (_UNDER, _DENIED + " ", "|".join(NAMES)))
+    few_words = rf"(?:[^ {_EDGE}]{{1,20}}{_GAP})?" * 3
+    notice = rf"(?={under})(?<!\b{denied}{few_words}){under}({names})(?!\w)"
+    found = F.regexp_extract_all(normalised(text), F.lit(notice), F.lit(1))
+    return F.transform(found, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{n.replace(' ', _GAP)})$"), F.lit(name)) for n, name in NAMES.items()]))
+
+
+def tagged_licenses(text: str) -> Column:
+    """The known licences in the text's SPDX tags."""
+    known = sorted({name for name, _ in RULES})
+    tags = F.regexp_extract_all(text, F.lit(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)"), F.lit(1))
+    words = F.split(F.array_join(tags, " "), r"[^A-Za-z0-9.+-]+")
+    return F.array_intersect(words, F.array(*map(F.lit, known)))
 
 
 def scan_licenses(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The licences each document states: ``id``, ``licenses`` and ``sentence_ids``.
+    """The licences each document states: ``id``, ``licenses`` (sorted names) and ``sentence_ids``.
 
-    Every row of ``docs`` gives one row; a null or empty text, and one without
-    known sentences, gives two empty arrays.
+    Licences show by their sentences, by a notice such as "licensed under the
+    MIT License" inside any sentence, or by an SPDX tag.  The BSD 3-clause text
+    holds the 2-clause one, so only the longer is named.  Every row of ``docs``
+    gives one row; a null or empty text, and one without licences, gives empty
+    arrays.
     """
     empty = F.array().cast("array<string>")
-    ids = docs.select(F.col(id).alias(id), F.coalesce(sentence_ids(text), empty).alias("sentence_ids"))
-    none = F.size("sentence_ids") == 0
-    return ids.select(id, F.when(none, empty).otherwise(matched_rules("sentence_ids")).alias("licenses"), "sentence_ids")
+    found = docs.select(
+        F.col(id).alias(id),
+        F.coalesce(sentence_ids(text), empty).alias("sentence_ids"),
+        F.coalesce(F.concat(named_licenses(text), tagged_licenses(text)), empty).alias("_named"),
+    )
+    by_rule = F.when(F.size("sentence_ids") == 0, empty).otherwise(matched_rules("sentence_ids"))
+    found = found.withColumn("licenses", F.array_sort(F.array_distinct(F.concat(by_rule, "_named"))))
+    longer = F.array_contains("licenses", "BSD-3-Clause")
+    names = F.when(longer, F.array_remove("licenses", "BSD-2-Clause")).otherwise(F.col("licenses"))
+    return found.select(id, names.alias("licenses"), "sentence_ids")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
