@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamscore.operators.records import is_valid_post
 from streamscore.sources import publishing
 
 
@@ -53,6 +54,34 @@ def lost_posts(sends: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+STATES = ["lost", "unusable", "scored", "answered", "unscored"]
+
+
+def losses_per_day(sends: DataFrame, posts: DataFrame, scored: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per UTC day of the first send: how many posts there were, and how far each came.
+
+    A post is ``lost`` if it never reached the stream, ``unusable`` if no record
+    of it can be scored, ``scored``, ``answered`` if the model did reply but no
+    score arrived, or else ``unscored``.  ``posts`` is the decoded post log with
+    its ``partition_key``.  Each input is reduced to a row per post before it is
+    joined, so a post that was sent over and over costs no more than others.
+    """
+    first = sends.groupBy("post_id").agg(F.to_date(F.min("sent_at")).alias("day"))
+    arrived = posts.groupBy(F.col("partition_key").alias("post_id")).agg(F.max(is_valid_post()).alias("usable"))
+    has_score = scored.select(F.col("partition_key").alias("post_id"), F.lit(True).alias("has_score")).distinct()
+    has_reply = replies.where(F.col("status") == "ok").select("post_id", F.lit(True).alias("has_reply")).distinct()
+    state = (
+        F.when(F.col("usable").isNull(), "lost")
+        .when(~F.col("usable"), "unusable")
+        .when(F.col("has_score"), "scored")
+        .when(F.col("has_reply"), "answered")
+        .otherwise("unscored")
+    )
+    joined = first.join(arrived, "post_id", "left").join(has_score, "post_id", "left").join(has_reply, "post_id", "left")
+    counts = [F.count_if(F.col("state") == name).alias(name) for name in STATES]
+    return joined.withColumn("state", state).groupBy("day").agg(F.count(F.lit(1)).alias("posts"), *counts)
+
+
 def republish(lost: DataFrame, log: DataFrame, folder: str) -> None:
     """Publish the payloads of ``lost`` posts to the log in ``folder``, each post once, however often this runs.
 

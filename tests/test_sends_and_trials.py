@@ -4,13 +4,16 @@ All posts, replies and payloads here are made up for the tests.
 """
 
 import datetime as dt
+import os
 
 import pytest
 
 from streamscore.operators import reports, sends, trials
+from streamscore.plans.sends import post_losses_daily
 from streamscore.session import run_dir
 from streamscore.sources import publishing
-from tests.compare import rows_of
+from tests import oracle
+from tests.compare import assert_same_rows, rows_of
 
 DAY = dt.datetime(2026, 11, 2)
 SHARDS = [f"shardId-{k:012}" for k in range(4)]
@@ -66,6 +69,28 @@ def test_lost_posts_are_published_once(spark):
     ]
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_each_post_counts_once_in_the_first_state_that_applies(spark, name):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    days, usable = {}, {}
+    for r in oracle.table(root, "send_log"):
+        days[r["post_id"]] = min(days.get(r["post_id"], r["sent_at"]), r["sent_at"])
+    for r in oracle.table(root, "post_log"):
+        obj = oracle.first_object(r["data"])
+        valid = None not in (oracle.as_string(obj, "id"), oracle.as_string(obj, "text"))
+        usable[r["partition_key"]] = usable.get(r["partition_key"], False) or valid
+    scored = {r["partition_key"] for r in oracle.table(root, "scored_log")}
+    answered = {r["post_id"] for r in oracle.table(root, "model_replies") if r["status"] == "ok"}
+    expected = {}
+    for post, first in days.items():
+        row = expected.setdefault(first.date(), dict.fromkeys(["posts", *sends.STATES], 0))
+        row["posts"] += 1
+        state = ("lost" if post not in usable else "unusable" if not usable[post] else
+                 "scored" if post in scored else "answered" if post in answered else "unscored")
+        row[state] += 1
+    assert_same_rows(post_losses_daily(spark, root), [{"day": day, **row} for day, row in expected.items()])
+
+
 def _trial(spark):
     rows = [
         (1, "x", "a", _at(59), "ok", " 1\nand so on"),
