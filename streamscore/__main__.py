@@ -14,13 +14,13 @@ import argparse
 import inspect
 import sys
 
-from streamscore.plans import archive, learned, posts, replies, scored, sends, stored, streams, windows
+from streamscore.plans import archive, learned, paid, posts, replies, scored, sends, stored, streams, windows
 
 
 def jobs() -> dict:
     """Every job of the plans modules that takes ``(spark, tables folder)``."""
     found = {}
-    for module in (scored, posts, replies, learned, sends, stored, archive, windows, streams):
+    for module in (scored, posts, replies, learned, paid, sends, stored, archive, windows, streams):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -125,8 +125,8 @@ _LONG_LINE = 2000
 def _read_objects(lines: pd.Series) -> pd.DataFrame:
     decoder = json.JSONDecoder()
 
-    def read(line: str | None) -> tuple[list[str], str | None]:
-        found, at = [], 0
+    def read(line: str | None) -> tuple[list[str], list[str], str | None]:
+        found, gaps, at = [], [], 0
         while line is not None:
             start = at + len(line[at:]) - len(line[at:].lstrip(" \t\r\n"))
             try:
@@ -136,22 +136,24 @@ def _read_objects(lines: pd.Series) -> pd.DataFrame:
             if not isinstance(value, dict):
                 break
             found.append(line[start:end])
+            gaps.append(line[at:start])
             at = end
-        return found, line and line[at:]
+        return found, gaps, line and line[at:]
 
-    return pd.DataFrame([read(line) for line in lines], columns=["objects", "rest"])
+    return pd.DataFrame([read(line) for line in lines], columns=["objects", "gaps", "rest"])
 
 
 def json_objects(line: str = "line") -> Column:
-    """The JSON objects a line starts with, as ``struct<objects array<string>, rest string>``.
+    """The JSON objects a line starts with, as ``struct<objects array<string>, gaps array<string>, rest string>``.
 
-    White space may stand between them; ``rest`` is what follows the last one.
+    ``gaps`` holds the white space before each object, ``rest`` what follows the last one.
     JSON has no regular-expression form, but most lines are one plain object,
     which an expression recognises.  Only the others go to Python.
     """
     plain = (F.length(line) < _LONG_LINE) & F.col(line).rlike(PLAIN_OBJECT)
-    read = F.pandas_udf(_read_objects, "objects array<string>, rest string")(F.when(~plain, F.col(line)))
-    return F.when(plain, F.struct(F.array(line).alias("objects"), F.lit("").alias("rest"))).otherwise(read)
+    read = F.pandas_udf(_read_objects, "objects array<string>, gaps array<string>, rest string")(F.when(~plain, F.col(line)))
+    whole = F.struct(F.array(line).alias("objects"), F.array(F.lit("")).alias("gaps"), F.lit("").alias("rest"))
+    return F.when(plain, whole).otherwise(read)
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
@@ -177,7 +179,7 @@ def read_archive(lines: DataFrame, streams: Sequence[str] = ("posts", "scored"))
         own = lines.where(F.startswith("object_key", F.lit(f"{stream}/")))
         own = own.join(duplicate_objects(own), "object_key", "left_anti").withColumn("stream", F.lit(stream))
         kept = own if kept is None else kept.unionByName(own)
-    return written_once(kept.withColumn("read", json_objects()).select("stream", "object_key", "line_no", "read.*"))
+    return written_once(kept.withColumn("read", json_objects()).select("stream", "object_key", "line_no", "read.objects", "read.rest"))
 
 
 def archived_objects(read: DataFrame) -> DataFrame:

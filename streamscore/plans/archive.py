@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from streamscore.functions import parse_processed_time
 from streamscore.functions.json import json_fields
+from streamscore.operators.erasure import erased_lines
 from streamscore.operators.maintenance import archived_objects, read_archive, rejected_text
 from streamscore.operators.records import scored_events
 from streamscore.operators.reports import thinned
-from streamscore.operators.windows import windowed_average, with_event_time
+from streamscore.operators.windows import window_table, windowed_average, with_event_time
 from streamscore.schemas import SCORED_FIELDS
 from streamscore.session import exists, lasting_dir, run_dir, use_utc, written_once
+from streamscore.sources import storage
 from streamscore.sources.logs import read_table
 from streamscore.sources.publishing import append_log, numbered, published_log
 
@@ -50,10 +52,35 @@ def replay_archived_posts(spark: SparkSession, root: str, folder: str | None = N
     return published_log(spark, folder).select("shard", "seq", "partition_key", "data").distinct()
 
 
+def erase_posts(spark: SparkSession, archive: str, ids: DataFrame, windows: str) -> DataFrame:
+    """Remove posts that were taken down from every archived file, and from the averages they went into.
+
+    ``archive`` is a table written by :func:`streamscore.sources.storage.write_archive`,
+    ``ids`` holds the posts to remove.  Folders without such a post are left alone;
+    the others are replaced once all new ones are complete.  The minute windows of
+    the scored files are written again, without the removed records, to the new
+    folder ``windows``.  Returns the archive's lines.
+    """
+    use_utc(spark)
+    lines = storage.read_archive_table(spark, archive)
+    erased = written_once(erased_lines(lines, ids)).select("object_key", "line_no", F.struct("line").alias("_new"))
+    folders = erased.select(storage.archive_folder().alias("folder")).distinct()
+    cleaned = lines.join(folders, "folder", "left_semi").join(erased, ["object_key", "line_no"], "left")
+    line = F.when(F.col("_new").isNotNull(), F.col("_new.line")).otherwise(F.col("line"))
+    storage.write_archive(cleaned.select("object_key", "line_no", line.alias("line")).checkpoint(), archive)
+    lines = storage.read_archive_table(spark, archive).drop("folder")
+    storage.write_windows(window_table(with_event_time(_archived_scores(lines)), 60), windows)
+    return lines
+
+
+def _archived_scores(lines: DataFrame) -> DataFrame:
+    fields = {f: SCORED_FIELDS[f] for f in ("sentiment", "processed_timestamp")}
+    return json_fields(archived_objects(read_archive(lines, ["scored"])), "record", fields, keep=[])
+
+
 def _history(spark: SparkSession, root: str) -> DataFrame:
     """The value of each minute from the first source that has it: the live log, the archive, the stored windows."""
-    fields = {f: SCORED_FIELDS[f] for f in ("sentiment", "processed_timestamp")}
-    archived = json_fields(archived_objects(read_archive(read_table(spark, root, "archive_lines"), ["scored"])), "record", fields, keep=[])
+    archived = _archived_scores(read_table(spark, root, "archive_lines"))
     live = scored_events(read_table(spark, root, "scored_log"))
     stored = read_table(spark, root, "window_log").select(
         parse_processed_time("window_start").alias("window_start"), parse_processed_time("window_end").alias("end"),

@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamscore.functions import json_fields_sql
@@ -83,6 +83,29 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(F.col("shard").cast("string").alias("shard"), F.col("value").cast("binary").alias("data"))
 
 
+# ---------------------------------------------------------------- archive table
+ARCHIVE_DDL = "object_key STRING, line_no INT, line STRING, folder STRING"
+
+
+def write_archive(lines: DataFrame, root: str) -> None:
+    """Write archive lines by the folder their file was delivered to; folders that the table has already are replaced.
+
+    Spark swaps them only when all new ones are complete.
+    """
+    placed = lines.select("object_key", "line_no", "line", archive_folder().alias("folder")).hint("rebalance", "folder")
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder").parquet(root)
+
+
+def archive_folder(key: str = "object_key") -> Column:
+    """The folder of an archive file, such as ``posts/2026/11/02/00``: its key up to the last slash."""
+    return F.regexp_replace(key, "/[^/]*$", "")
+
+
+def read_archive_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table's lines as ``object_key, line_no, line, folder``; a filter on ``folder`` skips the others."""
+    return spark.read.schema(ARCHIVE_DDL).parquet(root)
+
+
 # ---------------------------------------------------------------- database
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if absent, by default in the shared folder."""
