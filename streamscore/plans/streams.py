@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType, DoubleType
 
+from streamscore.functions.json import json_fields
 from streamscore.operators.windows import with_event_time
 from streamscore.operators.backends import backend_from_conf, stand_in_factory
 from streamscore.operators.lateness import delays_for_loss, late_records
@@ -23,6 +24,7 @@ from streamscore.sources import storage
 from streamscore.sources.logs import table_path
 from streamscore.streaming import jobs
 from streamscore.streaming.dedup import first_per_key
+from streamscore.streaming.overdue import overdue_posts, start_overdue_scoring
 from streamscore.streaming.sources import after_start, start_time, stream_log, stream_published
 
 BOUNDED = {"availableNow": True}
@@ -92,6 +94,17 @@ def score_post_stream_from_latest(
     return _scored_back(spark, f"{base}/scored")
 
 
+def score_missed_posts_live(spark: SparkSession, root: str) -> DataFrame:
+    """Find every post still without a score ten minutes after it arrived, while both streams run, and score it then."""
+    base = run_dir(spark, "missed-posts")
+    posts, scored = _log_stream(spark, root, "post_log"), _log_stream(spark, root, "scored_log")
+    missed = overdue_posts(posts, scored, f"{base}/firsts", BOUNDED)
+    jobs.run_to_end(start_overdue_scoring(missed, f"{base}/scored", f"{base}/checkpoint", stand_in_factory, BOUNDED))
+    fields = {"id": "string", "timestamp": "string", "text": "string", "sentiment": "number", "due_at": "string"}
+    back = json_fields(storage.read_published(spark, f"{base}/scored"), "data", fields, keep=[])
+    return back.withColumn("due_at", F.concat("due_at", F.lit("Z")).try_cast("timestamp"))
+
+
 def _window_stream(spark: SparkSession, root: str, seconds: int, name: str) -> DataFrame:
     base = run_dir(spark, name)
     scored = _log_stream(spark, root, "scored_log")
