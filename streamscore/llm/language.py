@@ -66,14 +66,20 @@ def learn_profiles(
 ) -> dict[str, list[int]]:
     """Profiles by language, from at most ``per_language`` documents of each.
 
-    The documents are chosen by a hash of their id.  Rows without a text or a
-    language teach nothing; no labelled rows at all give no profiles.  The
-    result holds ``length`` numbers per language.
+    The documents are chosen by a hash of their id: the least hashes of each
+    language.  Its size says below which hash these lie, so only slightly more
+    ids than needed meet in one task.  Rows without a text or a language teach
+    nothing; no labelled rows at all give no profiles.  The result holds
+    ``length`` numbers per language.
     """
     named = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    sizes = named.groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("size"))
+    enough = per_language + 10 * per_language**0.5 + 50  # ten standard deviations above the mean
     chosen = (
         named.select(F.col(id).alias("id"), F.col(lang).alias("lang"))
+        .join(F.broadcast(sizes), "lang")  # one row per language, like the profiles
+        .where(F.xxhash64("id") / 2.0**64 + 0.5 <= enough / F.col("size"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= per_language)
         .select("id")

@@ -63,3 +63,10 @@ def test_accuracy_on_held_out_documents(spark, sf001):
     found = document_languages(spark, sf001).join(docs, "doc_id").where("held_out")
     right, n = found.agg(F.sum((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
     assert n > 200 and right / n > 0.97
+
+
+def test_profiles_come_from_the_documents_with_the_least_hashes(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL AND text IS NOT NULL")
+    ids = sorted(docs.selectExpr("lang", "xxhash64(doc_id)", "doc_id").collect())
+    chosen = [r.doc_id for name in {r.lang for r in ids} for r in [r for r in ids if r.lang == name][:7]]
+    assert learn_profiles(docs, per_language=7) == learn_profiles(docs.where(docs.doc_id.isin(chosen)))
